@@ -393,3 +393,11 @@ def gold_fraud_analysis(spark: SparkSession, folder: str) -> DataFrame:
 
 def silver_partitioned_write(spark: SparkSession, folder: str) -> DataFrame:
     return layers.write_partitioned_silver(silver(spark, folder), _scratch(spark, folder, "silver", "by_month"))
+
+
+def export_gold_csv(spark: SparkSession, folder: str) -> DataFrame:
+    """Builds the eight gold tables and exports each as one headered CSV file."""
+    refined = silver_refine(spark, folder)
+    gold_root = _scratch(spark, folder, "gold")
+    layers.write_gold(spark, layers.gold_tables(refined, rules(spark, folder)), gold_root)
+    return layers.export_gold(spark, gold_root, _scratch(spark, folder, "exports"))
