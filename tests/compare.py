@@ -43,3 +43,24 @@ def normalise(rows, digits: int = 6) -> Counter:
 def diff(spark_rows, sql_rows, digits: int = 6) -> tuple[Counter, Counter]:
     a, b = normalise(spark_rows, digits), normalise(sql_rows, digits)
     return a - b, b - a
+
+
+def _key(row) -> tuple:
+    return tuple(("~" if v is None else repr(v)) for v in row if not isinstance(v, float))
+
+
+def _close(a, b, rel: float) -> bool:
+    if isinstance(a, float) and isinstance(b, float):
+        if math.isnan(a) or math.isnan(b):
+            return math.isnan(a) and math.isnan(b)
+        return math.isclose(a, b, rel_tol=rel, abs_tol=rel)
+    return _norm(a, 12) == _norm(b, 12)
+
+
+def mismatches(spark_rows, sql_rows, rel: float = 1e-9) -> list:
+    """Rows that differ after pairing rows by their non-float values."""
+    a = sorted(spark_rows, key=_key)
+    b = sorted(sql_rows, key=_key)
+    if len(a) != len(b):
+        return [("row counts", len(a), len(b))]
+    return [(x, y) for x, y in zip(a, b) if len(x) != len(y) or not all(_close(p, q, rel) for p, q in zip(x, y))]
