@@ -33,63 +33,52 @@ TIMESTAMP_PATTERN = (
 TRUE_WORDS = ["true", "t", "yes", "y", "1"]
 FALSE_WORDS = ["false", "f", "no", "n", "0"]
 
-# Leading and trailing white space of a cell.
-_EDGE_SPACE = r"^\s+|\s+$"
+# White space removed around a cell: space, tab, line breaks, form feeds.
+EDGE_SPACE = " \t\n\r\x0b\x0c"
+
+# Offset suffix of a timestamp, dropped to keep the wall clock.
+OFFSET_SUFFIX = r"(Z|z|[+-][0-9]{2}:?[0-9]{2})$"
 
 
 def strip_space(cell: Column) -> Column:
     """Removes surrounding white space (spaces, tabs, line breaks)."""
-    return F.regexp_replace(cell, _EDGE_SPACE, "")
-
-
-def parse_number(cell: Column) -> Column:
-    """Text to double; NaN and infinities by name; anything else is null."""
-    text = strip_space(cell)
-    lowered = F.lower(text)
-    return (
-        F.when(text.rlike(NUMBER_PATTERN), text.try_cast(T.DoubleType()))
-        .when(lowered == NOT_A_NUMBER, F.lit(float("nan")))
-        .when(lowered == POSITIVE_INFINITY, F.lit(float("inf")))
-        .when(lowered == NEGATIVE_INFINITY, F.lit(float("-inf")))
-        .otherwise(F.lit(None).cast(T.DoubleType()))
-    )
-
-
-def parse_timestamp(cell: Column) -> Column:
-    """Text to a wall-clock ``timestamp_ntz``; an offset is dropped, not applied."""
-    text = strip_space(cell)
-    wall_clock = F.concat_ws(
-        " ",
-        F.regexp_extract(text, TIMESTAMP_PATTERN, 1),
-        F.regexp_extract(text, TIMESTAMP_PATTERN, 2),
-    )
-    return F.when(
-        text.rlike(TIMESTAMP_PATTERN), wall_clock.try_cast(T.TimestampNTZType())
-    ).otherwise(F.lit(None).cast(T.TimestampNTZType()))
-
-
-def parse_flag(cell: Column) -> Column:
-    """Text to boolean by the accepted true and false spellings."""
-    word = F.lower(strip_space(cell))
-    return (
-        F.when(word.isin(TRUE_WORDS), F.lit(True))
-        .when(word.isin(FALSE_WORDS), F.lit(False))
-        .otherwise(F.lit(None).cast(T.BooleanType()))
-    )
-
-
-def parse_cell(name: str, cell: Column) -> Column:
-    """Types one raw field from its text by the rule for its declared type."""
+    return F.trim(cell, F.lit(EDGE_SPACE))
+
+
+def parse_number(text: Column) -> Column:
+    """Trimmed text to double; NaN and infinities by name; anything else is null."""
+    named = F.lower(text).isin(NOT_A_NUMBER, POSITIVE_INFINITY, NEGATIVE_INFINITY)
+    return F.when(text.rlike(NUMBER_PATTERN) | named, text.try_cast(T.DoubleType()))
+
+
+def parse_timestamp(text: Column) -> Column:
+    """Trimmed text to a wall-clock ``timestamp_ntz``; an offset is dropped, not applied."""
+    wall = F.regexp_replace(text, OFFSET_SUFFIX, "")
+    clock = F.concat(F.substring(wall, 1, 10), F.lit(" "), F.substring(wall, 12, 32))
+    return F.when(text.rlike(TIMESTAMP_PATTERN), clock.try_cast(T.TimestampNTZType()))
+
+
+def parse_flag(text: Column) -> Column:
+    """Trimmed text to boolean by the accepted true and false spellings."""
+    word = F.lower(text)
+    return F.when(word.isin(TRUE_WORDS), F.lit(True)).when(word.isin(FALSE_WORDS), F.lit(False))
+
+
+def needs_trim(name: str) -> bool:
+    """Whether a raw field is parsed from its trimmed text."""
+    return name == "transaction_id" or not isinstance(schema.RAW_TYPES[name], T.StringType)
+
+
+def parse_cell(name: str, text: Column) -> Column:
+    """Types one raw field from its trimmed text (text fields: the cell as is)."""
     data_type = schema.RAW_TYPES[name]
-    if name == "transaction_id":
-        return strip_space(cell)
     if isinstance(data_type, T.DoubleType):
-        return parse_number(cell)
+        return parse_number(text)
     if isinstance(data_type, T.TimestampNTZType):
-        return parse_timestamp(cell)
+        return parse_timestamp(text)
     if isinstance(data_type, T.BooleanType):
-        return parse_flag(cell)
-    return cell
+        return parse_flag(text)
+    return text
 
 
 def as_text(cell: Column, data_type: T.DataType) -> Column:

@@ -39,14 +39,22 @@ def type_text_lines(text: DataFrame, keep: list[str] | None = None) -> DataFrame
     """
     keep = list(keep if keep is not None else [c for c in text.columns if c == schema.FEED_FILE])
     require_raw_columns(text.columns)
-    typed = {name: parsing.parse_cell(name, F.col(name)) for name in schema.RAW_COLUMNS}
     text_order = [c for c in text.columns if c in schema.RAW_TYPES]
+    # Trim once, keeping the raw cell alongside to tell a bad cell from an empty one.
+    trimmed = text.select(
+        *[F.col(c) for c in keep],
+        *[
+            (parsing.strip_space(F.col(n)) if parsing.needs_trim(n) else F.col(n)).alias(n)
+            for n in schema.RAW_COLUMNS
+        ],
+        *[F.col(n).isNotNull().alias(f"_given_{n}") for n in text_order],
+    )
+    typed = {name: parsing.parse_cell(name, F.col(name)) for name in schema.RAW_COLUMNS}
     failures = [
-        F.when(F.col(name).isNotNull() & typed[name].isNull(), F.lit(name))
-        for name in text_order
+        F.when(F.col(f"_given_{name}") & typed[name].isNull(), F.lit(name)) for name in text_order
     ]
     bad_cells = F.filter(F.array(*failures), lambda x: x.isNotNull()) if failures else F.array()
-    return text.select(
+    return trimmed.select(
         *[typed[name].cast(schema.RAW_TYPES[name]).alias(name) for name in schema.RAW_COLUMNS],
         *[F.col(c) for c in keep],
         bad_cells.cast(T.ArrayType(T.StringType())).alias("bad_cells"),
