@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import datetime as dt
 import os
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -24,6 +25,26 @@ from fraudflow.sources import feed
 SUMMARY_FILES = 1
 
 
+def materialize(spark: SparkSession, df: DataFrame, path: str) -> DataFrame:
+    """Reads the table at ``path``, writing ``df`` there first if it is absent.
+
+    The table is written to a fresh sibling folder and renamed into place,
+    so a reader never sees a half-written table; if another writer finished
+    first, its table is kept and this run's copy is removed.
+    """
+    jvm = spark.sparkContext._jvm
+    target = jvm.org.apache.hadoop.fs.Path(path)
+    fs = target.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(jvm.org.apache.hadoop.fs.Path(path + "/_SUCCESS")):
+        staging = f"{path}.staging-{uuid.uuid4().hex[:12]}"
+        df.write.mode("errorifexists").parquet(staging)
+        fs.mkdirs(target.getParent())
+        moved = not fs.exists(target) and fs.rename(jvm.org.apache.hadoop.fs.Path(staging), target)
+        if not moved:
+            fs.delete(jvm.org.apache.hadoop.fs.Path(staging), True)
+    return spark.read.parquet(path)
+
+
 def with_lineage(lines: DataFrame, source: str, ingestion_time: dt.datetime | None = None) -> DataFrame:
     """Raw fields plus ``ingestion_time`` (one value per load) and ``source_file``."""
     loaded_at = F.lit(ingestion_time).cast(T.TimestampType()) if ingestion_time else F.current_timestamp()

@@ -52,11 +52,49 @@ def bronze(spark: SparkSession, folder: str) -> DataFrame:
     return layers.landed_bronze(read_table(spark, folder, STANDARD_FEED), read_table(spark, folder, LEGACY_FEED))
 
 
-def silver(spark: SparkSession, folder: str) -> DataFrame:
-    """Silver rows: valid, one per transaction id, filled, with calendar columns."""
+def refined(spark: SparkSession, folder: str) -> DataFrame:
+    """Silver rows derived lazily from the landed tables (no table written)."""
     return cleaning.refine(bronze(spark, folder))
 
 
+# Version of the silver rules; changing it retires materialised silver tables.
+SILVER_VERSION = "1"
+
+
+def input_fingerprint(spark: SparkSession, folder: str, tables: list[str]) -> str:
+    """Digest of the files behind ``tables``: paths, sizes and modification times.
+
+    Lists file metadata only (as Spark's own file index does); no data is read.
+    """
+    jvm = spark.sparkContext._jvm
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    digest = hashlib.sha1(SILVER_VERSION.encode())
+    for name in tables:
+        root = jvm.org.apache.hadoop.fs.Path(f"{folder.rstrip('/')}/{name}.parquet")
+        files = root.getFileSystem(conf).listFiles(root, True)
+        entries = []
+        while files.hasNext():
+            st = files.next()
+            entries.append(f"{st.getPath().toString()}|{st.getLen()}|{st.getModificationTime()}")
+        for entry in sorted(entries):
+            digest.update(entry.encode())
+    return digest.hexdigest()[:16]
+
+
+def silver(spark: SparkSession, folder: str) -> DataFrame:
+    """The silver table of the landed feed, materialised once per input.
+
+    The first call refines the landed tables and writes silver as Parquet
+    under the shared folder, keyed by a fingerprint of the input files;
+    later calls on unchanged input read that table, so every report over
+    silver gets column pruning and filter pushdown instead of repeating
+    the deduplication shuffle.  Changed input gets a new table.
+    """
+    fingerprint = input_fingerprint(spark, folder, [STANDARD_FEED, LEGACY_FEED])
+    path = _scratch(spark, folder, "silver", f"landed-{fingerprint}")
+    return layers.materialize(spark, refined(spark, folder), path)
+
+
 def rules(spark: SparkSession, folder: str) -> list[R.Rule]:
     return R.load_rules(read_table(spark, folder, RULES))
 
@@ -228,8 +266,7 @@ def sender_velocity_24h(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def sender_amount_zscore(spark: SparkSession, folder: str) -> DataFrame:
-    ensure_checkpoint_dir(spark)
-    return A.sender_amount_zscore(silver(spark, folder).checkpoint())
+    return A.sender_amount_zscore(silver(spark, folder))
 
 
 def top_senders(spark: SparkSession, folder: str) -> DataFrame:
@@ -256,21 +293,16 @@ def approx_top_receivers(spark: SparkSession, folder: str) -> DataFrame:
 
 # Graphs.
 
-def _checkpointed_silver(spark: SparkSession, folder: str) -> DataFrame:
-    ensure_checkpoint_dir(spark)
-    return silver(spark, folder).checkpoint()
-
-
 def account_components(spark: SparkSession, folder: str) -> DataFrame:
-    return graph.account_components(_checkpointed_silver(spark, folder))
+    return graph.account_components(silver(spark, folder))
 
 
 def fraud_ring_components(spark: SparkSession, folder: str) -> DataFrame:
-    return graph.fraud_ring_components(_checkpointed_silver(spark, folder))
+    return graph.fraud_ring_components(silver(spark, folder))
 
 
 def account_rank(spark: SparkSession, folder: str) -> DataFrame:
-    return graph.account_rank(_checkpointed_silver(spark, folder))
+    return graph.account_rank(silver(spark, folder))
 
 
 # Models.
@@ -281,7 +313,7 @@ def _model_path(spark: SparkSession, folder: str) -> str:
 
 def fraud_classifier_train(spark: SparkSession, folder: str) -> DataFrame:
     """Trains the classifier, saves it for scoring, returns held-out metrics."""
-    model, metrics = models.train_classifier(_checkpointed_silver(spark, folder))
+    model, metrics = models.train_classifier(silver(spark, folder))
     model.write().overwrite().save(_model_path(spark, folder))
     return metrics
 
@@ -303,7 +335,7 @@ def fraud_scoring(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def score_segments(spark: SparkSession, folder: str) -> DataFrame:
-    return models.score_segments(_checkpointed_silver(spark, folder))
+    return models.score_segments(silver(spark, folder))
 
 
 # Data quality and feed bookkeeping.
@@ -365,8 +397,7 @@ def audit_silver(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def audit_gold(spark: SparkSession, folder: str) -> DataFrame:
-    ensure_checkpoint_dir(spark)
-    refined = silver(spark, folder).checkpoint()
+    refined = silver(spark, folder)
     return audit.audit_tables(layers.gold_tables(refined, rules(spark, folder)))
 
 
@@ -375,7 +406,7 @@ def audit_gold(spark: SparkSession, folder: str) -> DataFrame:
 def silver_refine(spark: SparkSession, folder: str) -> DataFrame:
     """Refines the landed bronze rows and replaces the silver table."""
     path = _scratch(spark, folder, "silver", "transactions")
-    silver(spark, folder).write.mode("overwrite").parquet(path)
+    refined(spark, folder).write.mode("overwrite").parquet(path)
     return spark.read.parquet(path)
 
 
