@@ -147,12 +147,28 @@ def read_feed_csv(
 ) -> DataFrame:
     """Reads a folder of headered CSV feed files into typed raw fields.
 
+    See :func:`read_feed_files`; every data file directly under ``folder``
+    is read.
+    """
+    paths = list_csv_files(spark, folder)
+    if not paths:
+        raise FileNotFoundError(f"no feed files under {folder}")
+    return read_feed_files(spark, paths, headers)
+
+
+def read_feed_files(
+    spark: SparkSession,
+    paths: list[str],
+    headers: dict[str, list[str]] | None = None,
+) -> DataFrame:
+    """Reads headered CSV feed files into typed raw fields and ``source_file``.
+
     Files may order their columns differently: files are grouped by header
     and each group is read with a schema taken from its own header, so
     values bind to columns by name, never by position.  All cells are read
     as text and typed by the text typing rules, so a bad cell becomes null
-    instead of changing a column's type.  The result has the raw fields in
-    standard order and ``source_file``, the URI of each line's file.
+    instead of changing a column's type.  ``source_file`` is the URI of each
+    line's file.
 
     ``headers`` may supply known headers by path (for example from landing
     notices); other files are probed.  A file lacking a raw column raises
@@ -160,7 +176,7 @@ def read_feed_csv(
     """
     headers = dict(headers or {})
     groups: dict[tuple[str, ...], list[str]] = {}
-    for path in list_csv_files(spark, folder):
+    for path in paths:
         header = headers.get(path) or read_header(spark, path)
         missing = [c for c in schema.RAW_COLUMNS if c not in header]
         if missing:
@@ -168,15 +184,13 @@ def read_feed_csv(
                 f"feed file {path} is missing raw column(s): {', '.join(missing)}"
             )
         groups.setdefault(tuple(header), []).append(path)
-    if not groups:
-        raise FileNotFoundError(f"no feed files under {folder}")
     parts = []
-    for header, paths in sorted(groups.items()):
+    for header, group in sorted(groups.items()):
         text_schema = T.StructType([T.StructField(c, T.StringType(), True) for c in header])
         part = (
             spark.read.options(**CSV_READ_OPTIONS)
             .schema(text_schema)
-            .csv(paths)
+            .csv(group)
             .select(*schema.RAW_COLUMNS, F.col("_metadata.file_path").alias("source_file"))
         )
         parts.append(part)
