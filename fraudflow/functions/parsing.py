@@ -79,10 +79,3 @@ def parse_cell(name: str, text: Column) -> Column:
     if isinstance(data_type, T.BooleanType):
         return parse_flag(text)
     return text
-
-
-def as_text(cell: Column, data_type: T.DataType) -> Column:
-    """A typed column as text in a form :func:`parse_cell` reads back exactly."""
-    if isinstance(data_type, T.TimestampNTZType):
-        return F.date_format(cell, "yyyy-MM-dd'T'HH:mm:ss.SSSSSS")
-    return cell.cast(T.StringType())

@@ -28,7 +28,7 @@ from fraudflow.operators import (
     summaries as S,
 )
 from fraudflow.plans import layers
-from fraudflow.session import ensure_checkpoint_dir, work_path
+from fraudflow.session import work_path
 from fraudflow.sources import feed
 
 # Landed table names.

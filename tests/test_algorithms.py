@@ -9,7 +9,6 @@ from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
-from pyspark.sql import functions as F
 
 from fraudflow.operators import accounts as A, distribution as D, graph
 from fraudflow.operators.skew import salted_join
