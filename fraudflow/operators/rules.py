@@ -42,14 +42,16 @@ class Rule:
     enabled: bool
     bounds: tuple[tuple[str, float], ...]
 
+    def condition(self) -> Column:
+        """Three-valued match: null where a null value decides.  As a filter
+        this keeps exactly the matching rows and pushes into Parquet scans."""
+        terms = [F.col("is_fraud")] if self.requires_fraud_label else []
+        terms += [F.col(column) >= F.lit(low) for column, low in self.bounds]
+        return reduce(lambda a, b: a & b, terms) if terms else F.lit(True)
+
     def predicate(self) -> Column:
-        """True when the rule matches a row; a null value fails its bound."""
-        cond = F.lit(True)
-        if self.requires_fraud_label:
-            cond = cond & F.col("is_fraud")
-        for column, low in self.bounds:
-            cond = cond & (F.col(column) >= F.lit(low))
-        return F.coalesce(cond, F.lit(False))
+        """True when the rule matches a row, else false (never null)."""
+        return F.coalesce(self.condition(), F.lit(False))
 
 
 # The four review rules in force, as the rules table holds them.
@@ -82,9 +84,14 @@ def enabled(rules: list[Rule]) -> list[Rule]:
 
 
 def any_rule(rules: list[Rule]) -> Column:
-    """True when any of ``rules`` matches."""
-    preds = [r.predicate() for r in rules]
-    return reduce(lambda a, b: a | b, preds, F.lit(False))
+    """True when any of ``rules`` matches, else false (never null)."""
+    return F.coalesce(matches_any(rules), F.lit(False))
+
+
+def matches_any(rules: list[Rule]) -> Column:
+    """Filter keeping rows some rule matches; pushes into Parquet scans."""
+    conds = [r.condition() for r in rules]
+    return reduce(lambda a, b: a | b, conds) if conds else F.lit(False)
 
 
 def matched_ids(rules: list[Rule]) -> Column:
@@ -99,7 +106,7 @@ def matched_ids(rules: list[Rule]) -> Column:
 def high_risk_transactions(silver: DataFrame, rules: list[Rule]) -> DataFrame:
     """Every silver row some enabled rule matches, largest amount first."""
     return (
-        silver.where(any_rule(enabled(rules)))
+        silver.where(matches_any(enabled(rules)))
         .select(*schema.HIGH_RISK_COLUMNS)
         .orderBy(F.col("amount").desc(), F.col("transaction_id").asc())
     )
@@ -117,7 +124,7 @@ def rule_matches(silver: DataFrame, rules: list[Rule]) -> DataFrame:
         return silver.sparkSession.createDataFrame([], "transaction_id string, rule_id bigint, rule_name string")
     hits = F.filter(F.array(*items), lambda x: x.isNotNull())
     return (
-        silver.where(any_rule(ordered))
+        silver.where(matches_any(ordered))
         .select("transaction_id", F.explode(hits).alias("m"))
         .select("transaction_id", "m.rule_id", "m.rule_name")
     )
@@ -206,7 +213,7 @@ def unlabelled_high_risk(silver: DataFrame, rules: list[Rule]) -> DataFrame:
     live = enabled(rules)
     unlabelled = F.coalesce(F.col("is_fraud"), F.lit(False)) == F.lit(False)
     return (
-        silver.where(unlabelled & any_rule(live))
+        silver.where(unlabelled & matches_any(live))
         .select(
             "transaction_id", "timestamp", "sender_account", "amount", "is_fraud",
             matched_ids(live).alias("matched_rules"),

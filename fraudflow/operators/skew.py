@@ -21,9 +21,12 @@ SALTS = 64
 BROADCAST_ROW_LIMIT = 1_000_000
 
 
-def hot_keys(df: DataFrame, keys: list[str], share: float = HOT_SHARE) -> list[tuple]:
-    """Key values holding at least ``share`` of ``df``'s rows (at most 1/share)."""
-    total = df.count()
+def hot_keys(df: DataFrame, keys: list[str], share: float = HOT_SHARE, total: int | None = None) -> list[tuple]:
+    """Key values holding at least ``share`` of ``df``'s rows (at most 1/share).
+
+    ``total`` may pass ``df``'s row count when it is already known.
+    """
+    total = df.count() if total is None else total
     if total == 0:
         return []
     threshold = max(1, int(total * share))
