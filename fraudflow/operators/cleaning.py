@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fraudflow import schema
+from fraudflow.operators.skew import HOT_SHARE, hot_keys, salted_join
 
 
 def is_valid(amount: str = "amount") -> Column:
@@ -106,23 +107,31 @@ def reject_reason() -> Column:
     )
 
 
-def rejects(bronze: DataFrame) -> DataFrame:
+def rejects(bronze: DataFrame, share: float | None = None) -> DataFrame:
     """Every bronze row silver leaves out, with the first reason it fails.
 
-    Invalid rows carry their validation failure; valid rows that lost the
-    survivor order to another copy of their id are ``duplicate``.  Rows here
-    plus silver rows equal bronze rows.  Only valid rows are ranked, so
-    invalid rows (null ids among them) never pile up in one window task.
+    Invalid rows carry their validation failure.  A valid row is a
+    ``duplicate`` when it differs from its id's survivor; of k exact copies
+    of the survivor, k - 1 are duplicates.  Rows here plus silver rows equal
+    bronze rows.  Survivors come from the per-key limited deduplication and
+    are joined back with hot ids spread over salts, so no id's copies are
+    ever ranked in one task.
     """
     picked = ["transaction_id", "timestamp", "amount", "source_file"]
-    invalid = bronze.where(~is_valid() | is_valid().isNull()).select(
-        *picked, reject_reason().alias("reason")
-    )
+    invalid = bronze.where(~is_valid()).select(*picked, reject_reason().alias("reason"))
     valid = bronze.where(is_valid())
-    w = Window.partitionBy("transaction_id").orderBy(*survivor_order(valid))
-    duplicates = (
-        valid.withColumn("_pick", F.row_number().over(w))
-        .where(F.col("_pick") > 1)
+    cols = valid.columns
+    survivors = dedup_by_key(valid).select("transaction_id", F.struct(*cols).alias("_kept"))
+    hot = hot_keys(valid.select("transaction_id"), ["transaction_id"], share or HOT_SHARE)
+    tagged = salted_join(valid, survivors, ["transaction_id"], spread_by=cols, hot=hot)
+    same = F.struct(*cols) == F.col("_kept")
+    differing = tagged.where(~same).select(*picked, F.lit("duplicate").alias("reason"))
+    extra_copies = (
+        tagged.where(same)
+        .groupBy(*cols)
+        .agg(F.count(F.lit(1)).alias("_copies"))
+        .where(F.col("_copies") > 1)
+        .select(*picked, F.explode(F.sequence(F.lit(2), F.col("_copies"))).alias("_n"))
         .select(*picked, F.lit("duplicate").alias("reason"))
     )
-    return invalid.unionByName(duplicates)
+    return invalid.unionByName(differing).unionByName(extra_copies)

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from fraudflow import schema
+from fraudflow.operators.skew import HOT_SHARE, salted_join
 
 
 def null_profile(df: DataFrame) -> DataFrame:
@@ -108,18 +109,36 @@ def duplicate_id_report(lines: DataFrame, file_col: str = schema.FEED_FILE) -> D
     )
 
 
-def conflicting_copies(lines: DataFrame) -> DataFrame:
+def conflicting_copies(lines: DataFrame, share: float = HOT_SHARE) -> DataFrame:
     """Per repeated id, each raw column whose copies disagree and how many values.
 
-    One shuffle on the id: a window counts each id's copies, then rows of
-    repeated ids are unpivoted to (id, column, value) and aggregated on
-    (id, column), which the id partitioning already satisfies.
+    Copies are counted per id by a partial aggregation; the rows of
+    repeated ids are kept by a semi-join in which ids holding at least
+    ``share`` of the lines are spread over salts, so even an id repeated
+    across a large part of the feed is split over many tasks.  Those rows
+    are unpivoted to (id, column, value) and counted per (id, column).
     """
-    w = Window.partitionBy("transaction_id")
-    repeated = lines.where(F.col("transaction_id").isNotNull()).withColumn(
-        "_copies", F.count(F.lit(1)).over(w)
-    ).where(F.col("_copies") > 1)
+    keyed = lines.where(F.col("transaction_id").isNotNull())
+    repeated_ids = (
+        keyed.groupBy("transaction_id").agg(F.count(F.lit(1)).alias("_copies")).where(F.col("_copies") > 1)
+    )
+    total = keyed.count()
+    hot = [
+        (r.transaction_id,)
+        for r in repeated_ids.where(F.col("_copies") >= max(2, int(total * share)))
+        .select("transaction_id")
+        .limit(int(1 / share) + 1)
+        .collect()
+    ]
     others = [c for c in schema.RAW_COLUMNS if c != "transaction_id"]
+    repeated = salted_join(
+        keyed.select("transaction_id", *others),
+        repeated_ids.select("transaction_id"),
+        ["transaction_id"],
+        how="left_semi",
+        spread_by=others,
+        hot=hot,
+    )
     cells = F.explode(
         F.array(
             *[

@@ -156,3 +156,19 @@ def test_counts_reconcile_across_summaries(spark, medium):
         assert silver.select("transaction_id").distinct().count() == n
     finally:
         silver.unpersist()
+
+
+def test_rejects_with_a_hot_id_match_brute_force(spark):
+    rows = [dict(transaction_id="HOT", timestamp="2023-01-01T00:00:00", amount=float(i % 7 + 1),
+                 location=f"L{i % 3}") for i in range(300)]
+    rows += [dict(transaction_id=f"C{i}", timestamp="2023-01-02T00:00:00", amount=2.0) for i in range(40)]
+    rows += [dict(transaction_id="C1", timestamp="2023-01-02T00:00:00", amount=2.0)] * 2
+    bronze = bronze_rows(spark, rows)
+    got = sorted(map(tuple, cleaning.rejects(bronze, share=0.05).collect()))
+    kept = {r.transaction_id: r for r in cleaning.refine(bronze).collect()}
+    assert len(got) + len(kept) == bronze.count()
+    # The hot id keeps amount 1.0 at L0; every other copy of it is a duplicate.
+    assert kept["HOT"].amount == 1.0 and kept["HOT"].location == "L0"
+    assert sum(1 for r in got if r[0] == "HOT") == 299
+    assert sum(1 for r in got if r[0] == "C1") == 2
+    assert {r[4] for r in got} == {"duplicate"}
