@@ -56,6 +56,9 @@ _RAW = [
     ("spending_deviation_score", "num"), ("extra_feature", "num"),
 ]
 _RAW_NAMES = [n for n, _ in _RAW]
+# Spark type names of the raw fields, in standard order.
+_RAW_TYPES = [(n, {"id": "string", "text": "string", "num": "double", "ts": "timestamp_ntz", "flag": "boolean"}[k])
+              for n, k in _RAW]
 _LEGACY_ORDER = [
     "transaction_id", "amount", "timestamp", "is_fraud", "fraud_type", "sender_account", "receiver_account",
     "payment_channel", "device_used", "location", "merchant_category", "transaction_type", "velocity_score",
@@ -633,3 +636,90 @@ QUERIES: dict[str, str] = {
     "late_arrivals": LATE_ARRIVALS,
     "silver_rejects": SILVER_REJECTS,
 }
+
+
+def _count(sql: str) -> str:
+    return f"(SELECT count(*) FROM ({sql}))"
+
+
+_GOLD_SQL = {
+    "transaction_type_summary": TRANSACTION_TYPE_SUMMARY,
+    "fraud_summary": FRAUD_SUMMARY,
+    "monthly_summary": MONTHLY_SUMMARY,
+    "location_fraud_summary": LOCATION_FRAUD_SUMMARY,
+    "payment_channel_fraud_summary": PAYMENT_CHANNEL_FRAUD_SUMMARY,
+    "device_fraud_summary": DEVICE_FRAUD_SUMMARY,
+    "merchant_category_fraud_summary": MERCHANT_CATEGORY_FRAUD_SUMMARY,
+    "high_risk_transactions": HIGH_RISK_TRANSACTIONS,
+}
+
+
+def _manifest(names: list[str]) -> str:
+    return "\nUNION ALL\n".join(
+        f"SELECT '{n}' AS table_name, CAST({_count(_GOLD_SQL[n])} AS BIGINT) AS row_count" for n in names
+    )
+
+
+GOLD_VOLUME_TABLES = _manifest(list(_GOLD_SQL)[:4])
+GOLD_FRAUD_ANALYSIS = _manifest(list(_GOLD_SQL)[4:])
+EXPORT_GOLD_CSV = _manifest(list(_GOLD_SQL))
+
+# Columns and Spark type names of each audited table, in table order.
+_AUDITED = {
+    "raw": [(n, t) for n, t in _RAW_TYPES],
+    "bronze": [(n, t) for n, t in _RAW_TYPES] + [("ingestion_time", "timestamp"), ("source_file", "string")],
+}
+_AUDITED["silver"] = _AUDITED["bronze"] + [
+    ("transaction_date", "date"), ("transaction_year", "int"), ("transaction_month", "int"), ("transaction_day", "int"),
+]
+_GOLD_COLUMNS = {
+    "transaction_type_summary": [("transaction_type", "string"), ("transactions_count", "bigint"),
+                                 ("total_amount", "double"), ("avg_amount", "double")],
+    "fraud_summary": [("is_fraud", "boolean"), ("transactions_count", "bigint"), ("total_amount", "double"),
+                      ("avg_amount", "double")],
+    "monthly_summary": [("transaction_year", "int"), ("transaction_month", "int"), ("transactions_count", "bigint"),
+                        ("total_amount", "double"), ("avg_amount", "double")],
+    "location_fraud_summary": [("location", "string"), ("fraud_count", "bigint"), ("fraud_amount", "double")],
+}
+for _key in ("payment_channel", "device_used", "merchant_category"):
+    _GOLD_COLUMNS[f"{_key.replace('_used', '')}_fraud_summary"] = [
+        (_key, "string"), ("transactions_count", "bigint"), ("fraud_count", "bigint"), ("total_amount", "double"),
+        ("avg_amount", "double"), ("fraud_rate_percent", "double"),
+    ]
+_GOLD_COLUMNS["high_risk_transactions"] = [
+    (n, dict(_RAW_TYPES)[n]) for n in (
+        "transaction_id", "timestamp", "sender_account", "receiver_account", "amount", "transaction_type",
+        "merchant_category", "location", "device_used", "payment_channel", "is_fraud", "fraud_type",
+        "velocity_score", "geo_anomaly_score", "spending_deviation_score")
+]
+
+
+def _audit(table: str, columns: list[tuple[str, str]], rows: str) -> str:
+    values = ", ".join(f"({i}, '{n}', '{t}')" for i, (n, t) in enumerate(columns, start=1))
+    return (
+        f"SELECT '{table}' AS table_name, CAST(pos AS INTEGER) AS position, column_name, data_type, "
+        f"CAST({len(columns)} AS INTEGER) AS column_count, CAST({rows} AS BIGINT) AS row_count "
+        f"FROM (VALUES {values}) t(pos, column_name, data_type)"
+    )
+
+
+AUDIT_RAW = f"{SILVER_CTES}\n" + _audit("raw", _AUDITED["raw"], "(SELECT count(*) FROM lines)")
+AUDIT_BRONZE = f"{SILVER_CTES}\n" + _audit("bronze", _AUDITED["bronze"], "(SELECT count(*) FROM bronze)")
+AUDIT_SILVER = f"{SILVER_CTES}\n" + _audit("silver", _AUDITED["silver"], "(SELECT count(*) FROM silver)")
+AUDIT_GOLD = "\nUNION ALL\n".join(_audit(n, _GOLD_COLUMNS[n], _count(_GOLD_SQL[n])) for n in _GOLD_SQL)
+
+# Rows per (year, month) partition of silver.
+SILVER_PARTITIONED_WRITE = f"""{SILVER_CTES}
+SELECT transaction_year, transaction_month, count(*) AS row_count FROM silver GROUP BY 1, 2
+"""
+
+QUERIES.update({
+    "gold_volume_tables": GOLD_VOLUME_TABLES,
+    "gold_fraud_analysis": GOLD_FRAUD_ANALYSIS,
+    "export_gold_csv": EXPORT_GOLD_CSV,
+    "audit_raw": AUDIT_RAW,
+    "audit_bronze": AUDIT_BRONZE,
+    "audit_silver": AUDIT_SILVER,
+    "audit_gold": AUDIT_GOLD,
+    "silver_partitioned_write": SILVER_PARTITIONED_WRITE,
+})
