@@ -52,9 +52,21 @@ def bronze(spark: SparkSession, folder: str) -> DataFrame:
     return layers.landed_bronze(read_table(spark, folder, STANDARD_FEED), read_table(spark, folder, LEGACY_FEED))
 
 
+def bronze_table(spark: SparkSession, folder: str) -> DataFrame:
+    """The bronze table of the landed feed, materialised once per input.
+
+    Written as Parquet under the shared folder, keyed by a fingerprint of
+    the input files, so reports over bronze start from a plain scan instead
+    of re-typing both feed layouts.
+    """
+    fingerprint = input_fingerprint(spark, folder, [STANDARD_FEED, LEGACY_FEED])
+    path = _scratch(spark, folder, "bronze", f"landed-{fingerprint}")
+    return layers.materialize(spark, bronze(spark, folder), path)
+
+
 def refined(spark: SparkSession, folder: str) -> DataFrame:
-    """Silver rows derived lazily from the landed tables (no table written)."""
-    return cleaning.refine(bronze(spark, folder))
+    """Silver rows refined from the bronze table (no silver table written)."""
+    return cleaning.refine(bronze_table(spark, folder))
 
 
 # Version of the silver rules; changing it retires materialised silver tables.
@@ -345,7 +357,7 @@ def text_feed_typing(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def null_profile(spark: SparkSession, folder: str) -> DataFrame:
-    return quality.null_profile(bronze(spark, folder))
+    return quality.null_profile(bronze_table(spark, folder))
 
 
 def dimension_value_profile(spark: SparkSession, folder: str) -> DataFrame:
@@ -375,7 +387,7 @@ def late_arrivals(spark: SparkSession, folder: str) -> DataFrame:
 def silver_rejects(spark: SparkSession, folder: str) -> DataFrame:
     """Writes the quarantine of bronze rows silver leaves out, next to silver."""
     path = _scratch(spark, folder, "silver", "rejects")
-    cleaning.rejects(bronze(spark, folder)).write.mode("overwrite").parquet(path)
+    cleaning.rejects(bronze_table(spark, folder)).write.mode("overwrite").parquet(path)
     return spark.read.parquet(path)
 
 
@@ -389,7 +401,7 @@ def audit_raw(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def audit_bronze(spark: SparkSession, folder: str) -> DataFrame:
-    return audit.audit_table(bronze(spark, folder), "bronze")
+    return audit.audit_table(bronze_table(spark, folder), "bronze")
 
 
 def audit_silver(spark: SparkSession, folder: str) -> DataFrame:
