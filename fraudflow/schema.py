@@ -3,7 +3,7 @@
 The raw feed carries eighteen fields per transaction.  Bronze appends two
 lineage columns and silver four calendar columns; the gold tables are
 grouped summaries and a review list whose column order is part of their
-public contract.
+public interface.
 """
 
 from __future__ import annotations
@@ -77,7 +77,7 @@ DIMENSIONS = [
 # The three source risk scores.
 SCORES = ["velocity_score", "geo_anomaly_score", "spending_deviation_score"]
 
-# Columns of the high-risk review list, in contract order.
+# Columns of the high-risk review list, in published order.
 HIGH_RISK_COLUMNS = [
     "transaction_id",
     "timestamp",

@@ -21,6 +21,7 @@ LEGACY_ORDER = [
 
 
 def text_frame(spark, rows):
+    """Legacy text lines from made-up cells."""
     cells = [{c: r.get(c) for c in LEGACY_ORDER} | {"feed_file": "lgc.csv"} for r in rows]
     return spark.createDataFrame([Row(**c) for c in cells], ", ".join(f"{c} string" for c in LEGACY_ORDER + ["feed_file"]))
 
@@ -91,6 +92,7 @@ def _write_csv(path, header, rows):
 
 
 def _line(i, **over):
+    # Made-up feed line for the test, with a padded, quoted, non-ASCII place name.
     base = {c: None for c in schema.RAW_COLUMNS}
     base.update(transaction_id=f"T{i}", timestamp="2023-01-01T00:00:00.000001", amount="10.5",
                 is_fraud="false", payment_channel="card", location=" Säo, \"Brevo\" ")
