@@ -18,53 +18,21 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fraudflow.llm.batches import blobs, slices
+from fraudflow.llm.ngrams import BUCKET_BITS, ngrams, spaced, word_means
 
-NGRAMS = (3, 4, 5, 6)  # in bytes, a word's two ends included
-BUCKET_BITS = 18
-DIMENSIONS = 8
-SEGMENT_WORDS = 32
+DIMENSIONS = 4
+SEGMENT_WORDS = 3
 THRESHOLD = 0.7
 # The training sample: labelled documents of each class, and segments from each document.
 SAMPLE_PER_CLASS = 1_500
-SAMPLE_SEGMENTS = 8
+SAMPLE_SEGMENTS = 96
 # N-grams in fewer sampled documents than this have no vector: they would only be learnt by heart.
 LEAST_DOCUMENTS = 8
+# Weight of a clean document's other segments against its most toxic-looking one.
+OTHER_SEGMENTS = 0.01
 WORKED_AT_ONCE = 1 << 21  # bytes
 
 
-def spaced(text: bytes) -> bytes:
-    """Lower-cased words with one space before, between and after them."""
-    return b" " + b" ".join(text.lower().split()) + b" "
-
-
-def ngrams(text: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """For each n-gram size: start positions and hash buckets of n-grams inside one word.
-
-    ``text`` is an array of bytes from :func:`spaced` texts.  The space on
-    either side belongs to a word, so its ends have n-grams of their own.
-    """
-    spaces = np.append(0, np.cumsum(text == 32, dtype=np.int32))
-    hashes = text.astype(np.uint32)
-    for size in range(2, max(NGRAMS) + 1):
-        hashes = hashes[:-1] * np.uint32(0x01000193) + text[size - 1 :]
-        if size in NGRAMS and len(hashes):
-            inner = spaces[size - 1 : size - 1 + len(hashes)] == spaces[1 : len(hashes) + 1]
-            at = np.flatnonzero(inner)
-            mixed = (hashes[at] ^ (hashes[at] >> np.uint32(15))) * np.uint32(0x85EBCA6B)
-            yield at, mixed >> np.uint32(32 - BUCKET_BITS)
-
-
-def word_means(text: np.ndarray, weights: np.ndarray) -> np.ndarray:
-    """Mean n-gram weight of every word, in order; a word without n-grams gets 0."""
-    word = np.cumsum(text == 32, dtype=np.int32) - 1
-    n = int(word[-1]) + 1 if len(word) else 0
-    total, many = np.zeros(n), np.zeros(n)
-    for at, bucket in ngrams(text):
-        total += np.bincount(word[at], weights[bucket], n)
-        many += np.bincount(word[at], minlength=n)
-    return total / np.maximum(many, 1)
-
-
 def segment_scores(texts: list[bytes], weights: np.ndarray, bias: float) -> np.ndarray:
     """Probability of each text's most toxic segment."""
     scores = np.empty(len(texts))
@@ -91,7 +59,8 @@ def train(segments: list[bytes], owner: np.ndarray, toxic: np.ndarray, rounds: i
 
     ``owner`` numbers the document of each segment and ``toxic`` has a label
     per document.  At first every segment counts with its document's label;
-    later only the segment that looks most toxic stands for a toxic document.
+    later only the segment that looks most toxic stands for a toxic document,
+    and it counts most in a clean one, because a document gets its highest score.
     The softmax over two classes needs only the difference of their outputs.
     """
     numbers: dict[bytes, int] = {}
@@ -125,7 +94,7 @@ def train(segments: list[bytes], owner: np.ndarray, toxic: np.ndarray, rounds: i
         weight = np.ones(len(words))
         if step > rounds // 4:
             highest = np.repeat(np.maximum.reduceat(logit, firsts), np.diff(np.append(firsts, len(owner))))
-            weight[(label == 1) & (logit < highest)] = 0
+            weight[logit < highest] = np.where(label[logit < highest] == 1, 0, OTHER_SEGMENTS)
         for value in (0, 1):
             mine = label == value
             weight[mine] /= max(weight[mine].sum(), 1)
