@@ -24,12 +24,12 @@ DIMENSIONS = 4
 SEGMENT_WORDS = 3
 THRESHOLD = 0.7
 # The training sample: labelled documents of each class, and segments from each document.
-SAMPLE_PER_CLASS = 1_500
+SAMPLE_PER_CLASS = 1_800
 SAMPLE_SEGMENTS = 96
 # N-grams in fewer sampled documents than this have no vector: they would only be learnt by heart.
 LEAST_DOCUMENTS = 8
 # Weight of a clean document's other segments against its most toxic-looking one.
-OTHER_SEGMENTS = 0.01
+OTHER_SEGMENTS = 0.003
 WORKED_AT_ONCE = 1 << 21  # bytes
 
 
@@ -66,32 +66,37 @@ def train(segments: list[bytes], owner: np.ndarray, toxic: np.ndarray, rounds: i
     numbers: dict[bytes, int] = {}
     words = [[numbers.setdefault(w, len(numbers)) for w in s.lower().split()] for s in segments]
     length = np.array([len(w) for w in words])
-    flat = np.fromiter((w for s in words for w in s), np.int64, int(length.sum()))
-    part = np.repeat(np.arange(len(words)), length)
+    flat = np.fromiter((w for s in words for w in s), np.int32, int(length.sum()))
+    n_parts = len(words)
+    part = np.repeat(np.arange(n_parts, dtype=np.int32), length)
+    del words
     text = np.frombuffer(b" " + b" ".join(numbers) + b" ", np.uint8)
-    which = np.cumsum(text == 32) - 1
-    pairs = [(which[at], bucket.astype(np.int64)) for at, bucket in ngrams(text)]
+    which = np.cumsum(text == 32, dtype=np.int32) - 1
+    pairs = [(which[at], bucket.astype(np.int32)) for at, bucket in ngrams(text)]
     gram_word, gram = (np.concatenate([p[i] for p in pairs]) for i in (0, 1))
     share = 1 / np.maximum(np.bincount(gram_word, minlength=len(numbers)), 1)
-    documents = np.bincount(np.unique(owner[part] * len(numbers) + flat) % len(numbers), minlength=len(numbers))
+    documents = np.bincount(np.unique(owner[part].astype(np.int64) * len(numbers) + flat) % len(numbers), minlength=len(numbers))
     common = np.bincount(gram, documents[gram_word]) >= LEAST_DOCUMENTS
     gram_word, gram = gram_word[common[gram]], gram[common[gram]]
     used, gram = np.unique(gram, return_inverse=True)
+    gram = gram.astype(np.int32)
+    del pairs, text, which, common, documents
     random = np.random.default_rng(7)
     vectors = random.normal(0, 0.1, (len(used), DIMENSIONS))
     softmax, bias = random.normal(0, 1, DIMENSIONS), 0.0
 
-    def summed(index: np.ndarray, values: np.ndarray, n: int) -> np.ndarray:
-        return np.stack([np.bincount(index, column, n) for column in values.T], axis=1)
+    def summed(index: np.ndarray, values: np.ndarray, rows: np.ndarray, n: int) -> np.ndarray:
+        """Sums of ``values[rows]`` by index, a column at a time to need little memory."""
+        return np.stack([np.bincount(index, column[rows], n) for column in values.T], axis=1)
 
     label = toxic[owner].astype(float)
     firsts = np.flatnonzero(np.append(True, owner[1:] != owner[:-1]))
     state = [np.zeros_like(vectors), np.zeros_like(vectors), np.zeros(DIMENSIONS + 1), np.zeros(DIMENSIONS + 1)]
     for step in range(1, rounds + 1):
-        by_word = summed(gram_word, vectors[gram], len(numbers)) * share[:, None]
-        by_part = summed(part, by_word[flat], len(words)) / np.maximum(length, 1)[:, None]
+        by_word = summed(gram_word, vectors, gram, len(numbers)) * share[:, None]
+        by_part = summed(part, by_word, flat, n_parts) / np.maximum(length, 1)[:, None]
         logit = np.clip(by_part @ softmax + bias, -30, 30)
-        weight = np.ones(len(words))
+        weight = np.ones(n_parts)
         if step > rounds // 4:
             highest = np.repeat(np.maximum.reduceat(logit, firsts), np.diff(np.append(firsts, len(owner))))
             weight[logit < highest] = np.where(label[logit < highest] == 1, 0, OTHER_SEGMENTS)
@@ -100,8 +105,8 @@ def train(segments: list[bytes], owner: np.ndarray, toxic: np.ndarray, rounds: i
             weight[mine] /= max(weight[mine].sum(), 1)
         error = (1 / (1 + np.exp(-logit)) - label) * weight
         down_softmax = np.append(error @ by_part, error.sum()) + 1e-4 * np.append(softmax, 0)
-        to_word = summed(flat, (error / np.maximum(length, 1))[part][:, None] * softmax, len(numbers))
-        down_vectors = summed(gram, (to_word * share[:, None])[gram_word], len(used))
+        to_word = np.bincount(flat, (error / np.maximum(length, 1))[part], len(numbers)) * share
+        down_vectors = np.bincount(gram, to_word[gram_word], len(used))[:, None] * softmax
         moves = []
         for i, down in ((0, down_vectors), (2, down_softmax)):  # Adam
             state[i] = 0.9 * state[i] + 0.1 * down
