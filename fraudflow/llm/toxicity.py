@@ -24,7 +24,7 @@ DIMENSIONS = 4
 SEGMENT_WORDS = 3
 THRESHOLD = 0.7
 # The training sample: labelled documents of each class, and segments from each document.
-SAMPLE_PER_CLASS = 1_800
+SAMPLE_PER_CLASS = 1_500
 SAMPLE_SEGMENTS = 96
 # N-grams in fewer sampled documents than this have no vector: they would only be learnt by heart.
 LEAST_DOCUMENTS = 8
@@ -145,7 +145,7 @@ def fit(docs: DataFrame, labels: DataFrame) -> tuple[np.ndarray, float]:
 
     At most ``SAMPLE_PER_CLASS`` documents of either label, chosen by a hash
     of their id, and ``SAMPLE_SEGMENTS`` evenly spread segments of each reach
-    the driver.  With only one label (or none) every text gets the same score.
+    the driver.  With only one label (or none) every text is judged that way (or clean).
     """
     known = labels.where(F.col("toxic").isin(0, 1) & ~held_out(F.col("doc_id"))).select("doc_id", "toxic")
     known = docs.select("doc_id").join(known, "doc_id")
@@ -159,16 +159,16 @@ def fit(docs: DataFrame, labels: DataFrame) -> tuple[np.ndarray, float]:
         .join(sample, "doc_id")
         .select(F.col("doc_id").cast("long"), "text", F.col("toxic").cast("int"))
         .mapInArrow(_sampled_segments, "doc_id long, segment binary, toxic int")
-        .toPandas()
-        .sort_values("doc_id", kind="stable")
+        .toArrow()
+        .sort_by("doc_id")
     )
-    if rows["toxic"].nunique() < 2:
-        share = min(max(float(rows["toxic"].mean()), 0.0), 1.0) if len(rows) else 0.0
-        return np.zeros(1 << BUCKET_BITS), 20.0 if share else -20.0
-    ids, owner = np.unique(rows["doc_id"].to_numpy(), return_inverse=True)
+    doc, label = (rows.column(name).to_numpy() for name in ("doc_id", "toxic"))
+    if len(np.unique(label)) < 2:
+        return np.zeros(1 << BUCKET_BITS), 20.0 if label.any() else -20.0
+    ids, owner = np.unique(doc, return_inverse=True)
     toxic = np.zeros(len(ids), int)
-    toxic[owner] = rows["toxic"].to_numpy()
-    return train(list(map(bytes, rows["segment"])), owner, toxic)
+    toxic[owner] = label
+    return train(rows.column("segment").to_pylist(), owner, toxic)
 
 
 def score_toxicity(docs: DataFrame, labels: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
