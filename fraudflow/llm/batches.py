@@ -13,14 +13,14 @@ def blobs(column: pa.Array | pa.ChunkedArray) -> list[bytes]:
     return [cell or b"" for cell in column.to_pylist()]
 
 
-def slices(texts: list[bytes], most_bytes: int) -> Iterator[tuple[int, int]]:
-    """Index ranges of consecutive texts holding about ``most_bytes`` each.
+def slices(texts: list[bytes] | list[str], most: int) -> Iterator[tuple[int, int]]:
+    """Index ranges of consecutive texts of about ``most`` bytes or characters each.
 
     A text longer than that gets a range of its own, so no text is cut.
     """
     start = held = 0
     for i, text in enumerate(texts):
-        if held and held + len(text) > most_bytes:
+        if held and held + len(text) > most:
             yield start, i
             start, held = i, 0
         held += len(text)

@@ -19,10 +19,15 @@ import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from fraudflow.llm.batches import slices
+
 # The pattern that splits a text into pieces for this family of vocabularies.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-# Pieces whose tokens a task remembers.
-REMEMBERED = 300_000
+# Characters of text split at once, and different pieces whose tokens a task remembers.
+SPLIT_AT_ONCE = 1 << 21
+REMEMBERED = 200_000
+# Pieces merged at once: few enough for their trees to stay in the processor's cache.
+TOGETHER = 4096
 
 
 def load_ranks(path: str) -> dict[bytes, int]:
@@ -35,65 +40,125 @@ def merge(piece: bytes, ranks: dict[bytes, int]) -> tuple[int, ...]:
     """Token ids of one piece."""
     if piece in ranks:
         return (ranks[piece],)
-    n = len(piece)
-    leaves = 1 << (n - 1).bit_length()
-    none = len(ranks) * n + n  # more than any leaf: rank * n + position
-    after, before = list(range(1, n + 1)), list(range(-1, n))
-    tree = [none] * (2 * leaves)
-    for i in range(n - 1):
-        rank = ranks.get(piece[i : i + 2])
-        if rank is not None:
-            tree[leaves + i] = rank * n + i
+    n, rank_of = len(piece), ranks.get
+    leaves = 1 << (n - 2).bit_length() if n > 2 else 1
+    none = (len(ranks) + 1) * n  # above every leaf's value, rank * n + position
+    pairs = [rank_of(piece[i : i + 2]) for i in range(n - 1)]
+    tree = [none] * leaves + [none if r is None else r * n + i for i, r in enumerate(pairs)]
+    tree += [none] * (2 * leaves - len(tree))
     for node in range(leaves - 1, 0, -1):
-        tree[node] = min(tree[2 * node], tree[2 * node + 1])
-
-    def put(position: int, value: int) -> None:
-        node = leaves + position
-        tree[node] = value
-        node >>= 1
-        while node:
-            left, right = tree[2 * node], tree[2 * node + 1]
-            lower = left if left < right else right
-            if tree[node] == lower:
-                break
-            tree[node] = lower
-            node >>= 1
-
-    def pair(position: int) -> int:
-        second = after[position]
-        rank = ranks.get(piece[position : after[second]]) if second < n else None
-        return none if rank is None else rank * n + position
-
-    while tree[1] < none:
-        at = tree[1] % n
+        left, right = tree[2 * node], tree[2 * node + 1]
+        tree[node] = left if left < right else right
+    after, before = list(range(1, n + 2)), list(range(-1, n + 1))
+    while (lowest := tree[1]) < none:
+        at = lowest % n
         gone = after[at]
-        after[at] = after[gone]
-        before[after[gone]] = at
-        put(gone, none)
-        put(at, pair(at))
-        if at:
-            put(before[at], pair(before[at]))
+        end = after[at] = after[gone]
+        before[end] = at
+        first = before[at]
+        # The merged token pairs anew with both neighbours, and its second half with none.
+        rank = rank_of(piece[at : after[end]]) if end < n else None
+        changed = [(leaves + at, none if rank is None else rank * n + at)]
+        if end < n:
+            changed.append((leaves + gone, none))
+        if first >= 0:
+            rank = rank_of(piece[first:end])
+            changed.append((leaves + first, none if rank is None else rank * n + first))
+        for node, value in changed:
+            if tree[node] == value:
+                continue
+            tree[node] = value
+            while node > 1:
+                twin = tree[node ^ 1]
+                node >>= 1
+                if twin < value:
+                    value = twin
+                if tree[node] == value:
+                    break
+                tree[node] = value
     ids, at = [], 0
     while at < n:
-        ids.append(ranks[piece[at : after[at]]])
-        at = after[at]
+        end = after[at]
+        ids.append(ranks[piece[at:end]])
+        at = end
     return tuple(ids)
 
 
-class Pieces(dict):
-    """Token ids by piece, worked out when first asked for."""
+class Vocabulary:
+    """Merges many pieces at a time, with one segment tree per piece in a shared array."""
 
     def __init__(self, ranks: dict[bytes, int]):
-        super().__init__()
         self.ranks = ranks
-
-    def __missing__(self, piece: str) -> tuple[int, ...]:
-        if len(self) >= REMEMBERED:
-            self.clear()
-        ids = merge(piece.encode(), self.ranks)
-        if len(piece) <= 64:
-            self[piece] = ids
-        return ids
+        self.single = np.array([ranks.get(bytes([b]), -1) for b in range(256)])
+        halves = {
+            ranks[token[:i]] << 32 | ranks[token[i:]]: rank
+            for token, rank in ranks.items()
+            for i in range(1, len(token))
+            if token[:i] in ranks and token[i:] in ranks
+        }
+        self.pairs = np.array(sorted(halves), np.int64)
+        self.merged = np.array([halves[pair] for pair in self.pairs.tolist()], np.int64)
+        self.none = (max(ranks.values()) + 1) * 64
+
+    def _value(self, left: np.ndarray, right: np.ndarray, at: np.ndarray, leaves: int) -> np.ndarray:
+        """Leaf value of neighbouring tokens: rank * leaves + position, or above all if they have no rank."""
+        pair = (left << 32) | right
+        place = np.minimum(np.searchsorted(self.pairs, pair), len(self.pairs) - 1)
+        fits = (self.pairs[place] == pair) & (left >= 0) & (right >= 0)
+        return np.where(fits, self.merged[place] * leaves + at, self.none)
+
+    def _merge_equal(self, pieces: list[bytes], leaves: int) -> list[tuple[int, ...]]:
+        """Token ids of pieces with at most ``leaves`` bytes."""
+        m = len(pieces)
+        size = np.array([len(piece) for piece in pieces])
+        text = np.frombuffer(b"".join(piece.ljust(leaves, b"\0") for piece in pieces), np.uint8).reshape(m, leaves)
+        place = np.arange(leaves + 1)
+        token = np.full((m, leaves + 1), -1)
+        token[:, :leaves] = np.where(place[:leaves] < size[:, None], self.single[text], -1)
+        after, before = np.tile(place + 1, (m, 1)), np.tile(place - 1, (m, 1))
+        tree = np.empty((m, 2 * leaves), np.int64)
+        tree[:, leaves:] = self._value(token[:, :-1], token[:, 1:], place[:leaves], leaves)
+        width = leaves // 2
+        while width:
+            tree[:, width : 2 * width] = np.minimum(tree[:, 2 * width : 4 * width : 2], tree[:, 2 * width + 1 : 4 * width : 2])
+            width //= 2
+        row = np.arange(m)
+        while len(row := row[tree[row, 1] < self.none]):
+            rank, at = np.divmod(tree[row, 1], leaves)
+            gone = after[row, at]
+            end = after[row, gone]
+            after[row, at], before[row, end] = end, at
+            token[row, at], token[row, gone] = rank, -1
+            first = np.maximum(before[row, at], 0)
+            # The merged token pairs anew with both neighbours, and its second half with none.
+            tree[row, leaves + np.minimum(gone, leaves - 1)] = self.none
+            tree[row, leaves + at] = self._value(rank, token[row, end], at, leaves)
+            second = after[row, first]
+            tree[row, leaves + first] = self._value(token[row, first], token[row, second], first, leaves)
+            for node in (gone, at, first):
+                node = (node + leaves) >> 1
+                while node[0]:
+                    tree[row, node] = np.minimum(tree[row, 2 * node], tree[row, 2 * node + 1])
+                    node = node >> 1
+        live = token >= 0
+        ids, ends = token[live].tolist(), np.cumsum(live.sum(axis=1)).tolist()
+        return [tuple(ids[a:b]) for a, b in zip([0, *ends], ends)]
+
+    def merge_all(self, pieces: list[bytes]) -> list[tuple[int, ...]]:
+        """Token ids of each piece."""
+        result = [(self.ranks[piece],) if piece in self.ranks else None for piece in pieces]
+        rest: dict[int, list[int]] = {}
+        for i, piece in enumerate(pieces):
+            if result[i] is None:
+                rest.setdefault(max(4, 1 << (len(piece) - 1).bit_length()), []).append(i)
+        for leaves, every in rest.items():
+            for start in range(0, len(every), TOGETHER):
+                own = every[start : start + TOGETHER]
+                parts = [pieces[i] for i in own]
+                found = self._merge_equal(parts, leaves) if leaves <= 64 else [merge(p, self.ranks) for p in parts]
+                for i, ids in zip(own, found):
+                    result[i] = ids
+        return result
 
 
 def encode(docs: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
@@ -105,12 +170,18 @@ def encode(docs: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
     shared = docs.sparkSession.sparkContext.broadcast(ranks)  # one vocabulary file
 
     def encoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        pieces, split = Pieces(shared.value), regex.compile(SPLIT).findall
+        vocabulary, split = Vocabulary(shared.value), regex.compile(SPLIT).findall
+        known: dict[str, tuple[int, ...]] = {}
         for batch in batches:
-            ids = [
-                np.fromiter(chain.from_iterable(map(pieces.__getitem__, split(text or ""))), np.int32)
-                for text in batch.column(1).to_pylist()
-            ]
+            texts, ids = [text or "" for text in batch.column(1).to_pylist()], []
+            for start, end in slices(texts, SPLIT_AT_ONCE):
+                pieces = [split(text) for text in texts[start:end]]
+                different = set(chain.from_iterable(pieces))
+                if len(known) + len(different) > REMEMBERED:
+                    known.clear()
+                new = list(different - known.keys())
+                known.update(zip(new, vocabulary.merge_all([piece.encode() for piece in new])))
+                ids += [np.fromiter(chain.from_iterable(map(known.__getitem__, own)), np.int32) for own in pieces]
             ends = np.cumsum([0, *map(len, ids)], dtype=np.int32)
             flat = pa.array(np.concatenate(ids) if ids else np.empty(0, np.int32))
             yield pa.record_batch([batch.column(0), pa.ListArray.from_arrays(pa.array(ends), flat)], ["doc_id", "ids"])
@@ -128,7 +199,7 @@ def decode(tokens: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
     def decoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         token = shared.value.__getitem__
         for batch in batches:
-            texts = [b"".join(map(token, ids or ())) for ids in batch.column(1).to_pylist()]
+            texts = [b"".join(map(token, ids.values.to_numpy().tolist())) for ids in batch.column(1)]
             yield pa.record_batch(
                 [batch.column(0), batch.column(1), pa.array(texts, pa.binary())], ["doc_id", "ids", "decoded"]
             )
