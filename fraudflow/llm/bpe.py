@@ -10,6 +10,7 @@ one piece is very long.
 from __future__ import annotations
 
 import base64
+import functools
 from collections.abc import Iterator
 from itertools import chain
 
@@ -23,9 +24,9 @@ from fraudflow.llm.batches import slices
 
 # The pattern that splits a text into pieces for this family of vocabularies.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-# Characters of text split at once, and different pieces whose tokens a task remembers.
+# Characters of text split at once, and different pieces whose tokens a worker remembers.
 SPLIT_AT_ONCE = 1 << 21
-REMEMBERED = 200_000
+REMEMBERED = 350_000
 # Pieces merged at once: few enough for their trees to stay in the processor's cache.
 TOGETHER = 4096
 
@@ -99,6 +100,8 @@ class Vocabulary:
         self.pairs = np.array(sorted(halves), np.int64)
         self.merged = np.array([halves[pair] for pair in self.pairs.tolist()], np.int64)
         self.none = (max(ranks.values()) + 1) * 64
+        self.recent: dict[str, tuple[int, ...]] = {}
+        self.older: dict[str, tuple[int, ...]] = {}
 
     def _value(self, left: np.ndarray, right: np.ndarray, at: np.ndarray, leaves: int) -> np.ndarray:
         """Leaf value of neighbouring tokens: rank * leaves + position, or above all if they have no rank."""
@@ -161,26 +164,43 @@ class Vocabulary:
         return result
 
 
+    def lookup(self, pieces: set[str]) -> dict[str, tuple[int, ...]]:
+        """A dictionary that has the token ids of all these pieces.
+
+        Remembers up to two times ``REMEMBERED`` pieces and forgets those
+        not asked for lately.
+        """
+        if len(self.recent) + len(pieces) > REMEMBERED:
+            self.recent, self.older = {}, self.recent
+        missing = pieces - self.recent.keys()
+        known = missing & self.older.keys()
+        self.recent.update((piece, self.older[piece]) for piece in known)
+        new = list(missing - known)
+        self.recent.update(zip(new, self.merge_all([piece.encode() for piece in new])))
+        return self.recent
+
+
+@functools.lru_cache(maxsize=1)
+def _vocabulary(tokens: tuple[tuple[bytes, int], ...]) -> Vocabulary:
+    """Kept between the tasks of a worker process, with the pieces it remembers."""
+    return Vocabulary(dict(tokens))
+
+
 def encode(docs: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
     """(doc_id, ids): token ids of every whole text, without special tokens.
 
     ``docs`` needs ``doc_id`` and ``text``; other columns are ignored, and a
     null text counts as empty.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(ranks)  # one vocabulary file
+    shared = docs.sparkSession.sparkContext.broadcast(tuple(ranks.items()))  # one vocabulary file
 
     def encoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        vocabulary, split = Vocabulary(shared.value), regex.compile(SPLIT).findall
-        known: dict[str, tuple[int, ...]] = {}
+        vocabulary, split = _vocabulary(shared.value), regex.compile(SPLIT).findall
         for batch in batches:
             texts, ids = [text or "" for text in batch.column(1).to_pylist()], []
             for start, end in slices(texts, SPLIT_AT_ONCE):
                 pieces = [split(text) for text in texts[start:end]]
-                different = set(chain.from_iterable(pieces))
-                if len(known) + len(different) > REMEMBERED:
-                    known.clear()
-                new = list(different - known.keys())
-                known.update(zip(new, vocabulary.merge_all([piece.encode() for piece in new])))
+                known = vocabulary.lookup(set(chain.from_iterable(pieces)))
                 ids += [np.fromiter(chain.from_iterable(map(known.__getitem__, own)), np.int32) for own in pieces]
             ends = np.cumsum([0, *map(len, ids)], dtype=np.int32)
             flat = pa.array(np.concatenate(ids) if ids else np.empty(0, np.int32))

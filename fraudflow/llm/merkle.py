@@ -1,7 +1,7 @@
 """Document fingerprints as Merkle trees over sections, paragraphs and phrases.
 
 Blank lines part a text into sections, line ends a section into paragraphs,
-and a paragraph into phrases of up to eight words.  Every node's digest is
+and a paragraph into phrases of up to four words.  Every node's digest is
 made from its children's, so equal roots mean equal texts, and where two trees
 differ, the differing branches show which phrases were edited.
 """
@@ -18,7 +18,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-PHRASE = 8
+PHRASE = 4
 # Documents that are worked on together, and how many groups there are at most.
 GROUP = 4_000
 MOST_GROUPS = 100_000
@@ -28,11 +28,11 @@ DIGITS = 6  # of a phrase's digest
 def phrases(paragraph: bytes) -> list[bytes]:
     """Pieces of a paragraph that only depend on what stands before their end.
 
-    The first pieces have 1, 1, 2 and 4 words and the others 8, so a short
+    The first pieces have 1, 1 and 2 words and the others 4, so a short
     paragraph has several, and a change leaves all earlier pieces as they are.
     """
     words = paragraph.split(b" ")
-    cuts = [0, 1, 2, 4, *range(PHRASE, len(words), PHRASE)]
+    cuts = [0, 1, 2, *range(PHRASE, len(words), PHRASE)]
     return [b" ".join(words[a:b]) for a, b in zip(cuts, [*cuts[1:], len(words)]) if a < len(words)]
 
 
@@ -53,7 +53,7 @@ def _weights(tree: str) -> Counter:
     found: Counter = Counter()
     for paragraph in tree[17:].replace("/", ".").split("."):
         for i, at in enumerate(range(0, len(paragraph), DIGITS)):
-            found[paragraph[at : at + DIGITS]] += (1, 1, 2, 4)[i] if i < 4 else PHRASE
+            found[paragraph[at : at + DIGITS]] += (1, 1, 2)[i] if i < 3 else PHRASE
     return found
 
 
