@@ -12,12 +12,14 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-# Exact decimal an amount is summed in: 24 integer digits, 6 fraction digits.
-AMOUNT_DECIMAL = T.DecimalType(30, 6)
+# Exact decimal an amount is summed in: 18 integer digits, 10 fraction digits.
+AMOUNT_DECIMAL = T.DecimalType(28, 10)
+# Amounts from here on are summed apart, as doubles: they have no digits after the point.
+LARGE = 1e17
 # Whole-number decimal for the scaled integers the rounding works on.
 WHOLE = T.DecimalType(38, 0)
-# Scale of an amount held as an integer count of millionths.
-MICROS = 1_000_000
+# Units of the last decimal place in one unit of money.
+UNITS = 10**10
 
 
 def _col(c: str | Column) -> Column:
@@ -25,15 +27,39 @@ def _col(c: str | Column) -> Column:
 
 
 def exact_amount(c: str | Column = "amount") -> Column:
-    """The amount as an exact decimal; NaN and infinities become null."""
+    """The amount as an exact decimal; null if it is not finite or :func:`large_amount` has it."""
     value = _col(c)
-    finite = ~F.isnan(value) & (F.abs(value) != F.lit(float("inf")))
-    return F.when(finite, value.try_cast(AMOUNT_DECIMAL))
+    return F.when(F.abs(value) < LARGE, value.try_cast(AMOUNT_DECIMAL))
 
 
-def amount_micros(c: str | Column = "amount") -> Column:
-    """The amount as a whole number of millionths."""
-    return (exact_amount(c) * F.lit(MICROS)).cast(WHOLE)
+def large_amount(c: str | Column = "amount") -> Column:
+    """A finite amount too large for the exact decimal, as a double; else null."""
+    value = _col(c)
+    return F.when((F.abs(value) >= LARGE) & (F.abs(value) < float("inf")), value.cast(T.DoubleType()))
+
+
+def amount_units(c: str | Column = "amount") -> Column:
+    """The exact amount as a whole number of its last decimal place."""
+    return (exact_amount(c) * F.lit(UNITS)).cast(WHOLE)
+
+
+def finite_count(c: str | Column = "amount") -> Column:
+    """Finite amounts of a group."""
+    return F.count(F.coalesce(exact_amount(c).cast(T.DoubleType()), large_amount(c)))
+
+
+def total_of(exact: Column, large: Column) -> Column:
+    """Total of a group from the sums of its exact and its large amounts."""
+    total = round_money(exact)
+    return F.when(large.isNull(), total).otherwise(F.coalesce(total, F.lit(0.0)) + large)
+
+
+def mean_of(units: Column, large: Column, n: Column) -> Column:
+    """Mean of a group from the same sums, the exact one in units, and the count."""
+    mean = hundredths(half_up_div(units, n * F.lit(UNITS // 100)))
+    return F.when(large.isNull(), mean).otherwise(
+        F.round((F.coalesce(units.cast(T.DoubleType()), F.lit(0.0)) / UNITS + large) / n, 2)
+    )
 
 
 def half_up_div(numerator: Column, denominator: Column) -> Column:
@@ -57,14 +83,12 @@ def hundredths(whole: Column) -> Column:
 
 def total_amount(c: str | Column = "amount") -> Column:
     """Sum of the amounts, rounded half up to two places."""
-    return round_money(F.sum(exact_amount(c)))
+    return total_of(F.sum(exact_amount(c)), F.sum(large_amount(c)))
 
 
 def mean_amount(c: str | Column = "amount") -> Column:
     """Mean of the amounts, rounded half up to two places."""
-    micros = F.sum(amount_micros(c))
-    n = F.count(exact_amount(c))
-    return hundredths(half_up_div(micros, n * F.lit(MICROS // 100)))
+    return mean_of(F.sum(amount_units(c)), F.sum(large_amount(c)), finite_count(c))
 
 
 def flag_count(flag: str | Column = "is_fraud") -> Column:
@@ -84,7 +108,7 @@ def percent(part: Column, whole: Column) -> Column:
 
 def round_money(value: Column) -> Column:
     """An exact decimal amount rounded half up to two places, as a double."""
-    return F.round(value.cast(T.DecimalType(38, 6)), 2).cast(T.DoubleType())
+    return F.round(value.cast(T.DecimalType(38, 10)), 2).cast(T.DoubleType())
 
 
 def volume_measures() -> list[Column]:

@@ -5,8 +5,8 @@ nothing here sends one account's raw rows to a single task:
 
 * per-account aggregates use partial aggregation, and distinct counts are
   planned by Spark as a two-level aggregation on (account, other value);
-* the 24-hour velocity window is split into (account, day) groups, each
-  row also visiting the next day's group as look-back context;
+* the 24-hour velocity is a difference of running totals, taken in
+  (account, hour) groups;
 * per-sender statistics are joined back with :func:`salted_join`.
 """
 
@@ -24,7 +24,9 @@ MICROS_PER_HOUR = 3_600 * 1_000_000
 def epoch_micros(ts: str | Column = "timestamp") -> Column:
     """Microseconds from 1970-01-01 00:00 on the wall clock of a ``timestamp_ntz``."""
     c = F.col(ts) if isinstance(ts, str) else ts
-    return F.timestamp_diff("MICROSECOND", F.to_timestamp_ntz(F.lit("1970-01-01 00:00:00")), c)
+    # Built from the parts of the wall clock: differences of timestamps go through the session's zone.
+    minutes = (F.datediff(c.cast("date"), F.lit("1970-01-01")) * 24 + F.hour(c)).cast("bigint") * 60 + F.minute(c)
+    return minutes * 60_000_000 + (F.extract(F.lit("SECOND"), c) * 1_000_000).cast("bigint")
 
 
 def sender_activity(silver: DataFrame) -> DataFrame:
@@ -103,47 +105,49 @@ def sender_velocity(silver: DataFrame, hours: int = 24, bucket_hours: int | None
     """Per transaction: the sender's count and amount over the look-back window.
 
     The window is ``[timestamp - hours, timestamp]``, both ends included, so
-    the row itself and rows at the same instant count.  Rows are grouped by
-    (sender, time bucket of ``bucket_hours``, the look-back length by
-    default); each row is also copied into the following buckets that its
-    look-back can reach, marked as context.  Each output row is computed in
-    its own bucket, where every row of its window is present, so a sender
-    with millions of rows is spread over one group per bucket.
+    the row itself and rows at the same instant count.  It is the difference
+    of two running totals: up to the row's time, and before the start of its
+    window.  Each row therefore appears once as a payment and once as a mark
+    at its window's start.  Running totals are taken inside buckets of ``bucket_hours`` (1) and
+    the totals of earlier buckets are added, so the time needed grows in
+    proportion to the rows, and a hot sender is spread over its buckets.
+    ``transaction_id`` has to be unique.
     """
-    width = (bucket_hours or hours) * MICROS_PER_HOUR
-    lookback = hours * MICROS_PER_HOUR
-    reach = -(-lookback // width)
+    width = (bucket_hours or 1) * MICROS_PER_HOUR
     rows = silver.where(F.col("sender_account").isNotNull()).select(
         "transaction_id",
         "sender_account",
         "timestamp",
-        M.exact_amount().alias("_amount"),
+        # Large amounts too must cancel out exactly, so they are decimals here.
+        F.coalesce(M.exact_amount(), F.lit(0)).alias("_exact"),
+        F.coalesce(M.large_amount().try_cast(M.WHOLE), F.lit(0)).alias("_large"),
         epoch_micros().alias("_t"),
     )
-    home = F.floor(F.col("_t") / F.lit(width)).cast("bigint")
-    spread = rows.select(
-        "*",
-        F.explode(F.sequence(F.lit(0), F.lit(int(reach)))).alias("_shift"),
-    ).withColumn("_bucket", home + F.col("_shift"))
-    w = (
-        Window.partitionBy("sender_account", "_bucket")
-        .orderBy("_t")
-        .rangeBetween(-lookback, 0)
+    nothing = [F.lit(0).cast(rows.schema[c].dataType).alias(c) for c in ("_exact", "_large")]
+    keys = ["transaction_id", "sender_account", "timestamp"]
+    marks = rows.select(*keys, *nothing, (F.col("_t") - hours * MICROS_PER_HOUR - 1).alias("_t"), F.lit(0).alias("_n"))
+    events = rows.withColumn("_n", F.lit(1)).unionByName(marks).withColumn(
+        "_bucket", F.floor(F.col("_t") / F.lit(width)).cast("bigint")
     )
-    windowed = spread.select(
-        "transaction_id",
-        "sender_account",
-        "timestamp",
-        "_shift",
-        F.count(F.lit(1)).over(w).alias("count_24h"),
-        F.sum("_amount").over(w).alias("_sum"),
+    measures = ["_n", "_exact", "_large"]
+    inside = Window.partitionBy("sender_account", "_bucket").orderBy("_t").rangeBetween(Window.unboundedPreceding, 0)
+    earlier = Window.partitionBy("sender_account").orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
+    buckets = events.groupBy("sender_account", "_bucket").agg(*[F.sum(m).alias(m) for m in measures])
+    before = buckets.select(
+        "sender_account", "_bucket", *[F.coalesce(F.sum(m).over(earlier), F.lit(0)).alias(f"_before{m}") for m in measures]
     )
-    return windowed.where(F.col("_shift") == 0).select(
-        "transaction_id",
-        "sender_account",
-        "timestamp",
-        F.col("count_24h").cast("bigint").alias("count_24h"),
-        M.round_money(F.col("_sum")).alias("amount_24h"),
+    sign = F.when(F.col("_is_row"), 1).otherwise(-1)
+    running = (
+        events.select(
+            *keys, "_bucket", (F.col("_n") == 1).alias("_is_row"), *[F.sum(m).over(inside).alias(m) for m in measures]
+        )
+        .join(before, ["sender_account", "_bucket"])
+        .select(*keys, *[(sign * (F.col(m) + F.col(f"_before{m}"))).alias(m) for m in measures])
+    )
+    large = F.sum("_large").cast("double")
+    return running.groupBy(*keys).agg(
+        F.sum("_n").cast("bigint").alias("count_24h"),
+        M.total_of(F.sum("_exact"), F.when(large != 0, large)).alias("amount_24h"),
     )
 
 

@@ -83,7 +83,7 @@ def _comparable(c: str, data_type: T.DataType) -> Column:
     if isinstance(data_type, (T.DoubleType, T.FloatType)):
         col = F.when(col == 0, F.lit(0.0)).otherwise(col)
     if isinstance(data_type, T.TimestampNTZType):
-        return F.date_format(col, "yyyy-MM-dd HH:mm:ss.SSSSSS")
+        return col.cast("string")  # as on the wall clock, in any session zone
     return col.cast("string")
 
 
@@ -91,21 +91,16 @@ def duplicate_id_report(lines: DataFrame, file_col: str = schema.FEED_FILE) -> D
     """Ids delivered more than once: copies, files and distinct versions.
 
     A version is a distinct row over the raw fields (null equals null, NaN
-    equals NaN).  Spark plans the distinct counts as a partial aggregation
-    on (id, value) before the shuffle on the id.
+    equals NaN).  Repeated ids are found from the id column alone, and only
+    their rows are then shuffled with all fields.
     """
     full = F.struct(*[_comparable(c, schema.RAW_TYPES[c]).alias(c) for c in schema.RAW_COLUMNS])
-    keyed = lines.where(F.col("transaction_id").isNotNull()).select(
-        "transaction_id", F.col(file_col).alias("_file"), full.alias("_v")
+    copies = lines.groupBy("transaction_id").agg(F.count(F.lit(1)).alias("copies")).where(F.col("copies") > 1)
+    repeated = lines.select("transaction_id", F.col(file_col).alias("_file"), full.alias("_v")).join(
+        copies.where(F.col("transaction_id").isNotNull()), "transaction_id"
     )
-    return (
-        keyed.groupBy("transaction_id")
-        .agg(
-            F.count(F.lit(1)).alias("copies"),
-            F.count_distinct("_file").alias("files"),
-            F.count_distinct("_v").alias("versions"),
-        )
-        .where(F.col("copies") > 1)
+    return repeated.groupBy("transaction_id", "copies").agg(
+        F.count_distinct("_file").alias("files"), F.count_distinct("_v").alias("versions")
     )
 
 

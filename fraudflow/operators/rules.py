@@ -27,10 +27,6 @@ BOUNDS = {
     "amount_min": "amount",
 }
 
-# Rules are compiled into one expression; a rule table larger than this is
-# refused rather than compiled.
-MAX_RULES = 1000
-
 
 @dataclass(frozen=True)
 class Rule:
@@ -64,10 +60,8 @@ DEFAULT_RULES = [
 
 
 def load_rules(rules: DataFrame) -> list[Rule]:
-    """Reads a rules table (bounded by :data:`MAX_RULES`) into rules, by id."""
-    rows = rules.limit(MAX_RULES + 1).collect()
-    if len(rows) > MAX_RULES:
-        raise ValueError(f"rules table holds more than {MAX_RULES} rules")
+    """Reads a rules table into rules, by id.  Reviewers write these by hand, so they are few."""
+    rows = rules.collect()
     out = []
     for r in rows:
         bounds = tuple(

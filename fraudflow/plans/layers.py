@@ -13,7 +13,7 @@ import datetime as dt
 import os
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -25,6 +25,11 @@ from fraudflow.sources import feed
 SUMMARY_FILES = 1
 
 
+def exists(spark: SparkSession, path: str) -> bool:
+    target = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return target.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(target)
+
+
 def materialize(spark: SparkSession, df: DataFrame, path: str) -> DataFrame:
     """Reads the table at ``path``, writing ``df`` there first if it is absent.
 
@@ -85,7 +90,7 @@ def ingest_bronze(
     """
     refuse_overlap(bronze_path, feed_folder)
     lines = feed.read_feed_csv(spark, feed_folder)
-    bronze = with_lineage(lines, "source_file", ingestion_time or dt.datetime.now(dt.timezone.utc).replace(tzinfo=None))
+    bronze = with_lineage(lines, "source_file", ingestion_time or dt.datetime.now(dt.timezone.utc))
     bronze.write.mode("overwrite").parquet(bronze_path)
     return spark.read.parquet(bronze_path)
 
@@ -178,20 +183,30 @@ CSV_WRITE_OPTIONS = {
 }
 
 
+def plain_number(value: Column) -> Column:
+    """A double's shortest digits as text without exponent or needless zeros."""
+    text = value.cast("string")
+    digits = F.regexp_replace(F.regexp_extract(text, r"^-?([0-9.]+)", 1), r"\.", "")
+    exponent = F.coalesce(F.regexp_extract(text, r"E(-?[0-9]+)$", 1).try_cast("int"), F.lit(0))
+    point = F.instr(F.regexp_replace(text, "^-", ""), ".") - 1 + exponent  # digits before the point
+    padded = F.concat(F.repeat(F.lit("0"), F.greatest(1 - point, F.lit(0))), digits)
+    padded = F.rpad(padded, F.greatest(F.length(padded), point), "0")
+    whole = F.greatest(point, F.lit(1))
+    plain = F.concat(
+        F.when(text.startswith("-"), "-").otherwise(""), F.left(padded, whole), F.lit("."), F.substr(padded, whole + 1)
+    )
+    finite = F.abs(value) < float("inf")
+    return F.when(finite, F.regexp_replace(plain, r"\.?0*$", "")).otherwise(text)
+
+
 def plain_decimals(df: DataFrame) -> DataFrame:
     """Doubles rendered as plain decimal text (no exponent), other columns as they are."""
-    cols = []
-    for f in df.schema.fields:
-        if isinstance(f.dataType, T.DoubleType):
-            c = F.col(f.name)
-            text = F.when(F.isnan(c) | (F.abs(c) == F.lit(float("inf"))), c.cast("string")).otherwise(
-                F.regexp_replace(c.try_cast(T.DecimalType(38, 10)).cast("string"), r"\.?0+$", "")
-            )
-            exact = F.when(text.cast("double") == c, text).otherwise(c.cast("string"))
-            cols.append(exact.alias(f.name))
-        else:
-            cols.append(F.col(f.name))
-    return df.select(*cols)
+    return df.select(
+        *[
+            plain_number(F.col(f.name)).alias(f.name) if isinstance(f.dataType, T.DoubleType) else F.col(f.name)
+            for f in df.schema.fields
+        ]
+    )
 
 
 def export_csv(df: DataFrame, path: str, order=None) -> int:
@@ -215,10 +230,10 @@ def write_partitioned_silver(silver: DataFrame, path: str) -> DataFrame:
     """Writes silver with one folder per year and month; returns rows per partition.
 
     Rows are first clustered by month so each task writes few partition
-    folders.  Reading the table back restores silver's column order.
+    folders; adaptive execution splits months too big for one task.  Reading the table back restores silver's column order.
     """
     keys = ["transaction_year", "transaction_month"]
-    silver.repartition(*keys).write.mode("overwrite").partitionBy(*keys).parquet(path)
+    silver.hint("rebalance", *keys).write.mode("overwrite").partitionBy(*keys).parquet(path)
     back = silver.sparkSession.read.parquet(path)
     return back.groupBy(*keys).agg(F.count(F.lit(1)).alias("row_count"))
 

@@ -10,11 +10,13 @@ that write tables put them under the session's shared checkpoint folder.
 from __future__ import annotations
 
 import hashlib
+import inspect
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fraudflow import schema
+from fraudflow.functions import parsing
 from fraudflow.operators import (
     accounts as A,
     audit,
@@ -69,8 +71,9 @@ def refined(spark: SparkSession, folder: str) -> DataFrame:
     return cleaning.refine(bronze_table(spark, folder))
 
 
-# Version of the silver rules; changing it retires materialised silver tables.
-SILVER_VERSION = "1"
+def code_version() -> bytes:
+    """Source of what bronze and silver are made by, so that changing it retires stored tables."""
+    return "".join(inspect.getsource(module) for module in (cleaning, feed, parsing, layers, schema)).encode()
 
 
 def input_fingerprint(spark: SparkSession, folder: str, tables: list[str]) -> str:
@@ -80,7 +83,7 @@ def input_fingerprint(spark: SparkSession, folder: str, tables: list[str]) -> st
     """
     jvm = spark.sparkContext._jvm
     conf = spark.sparkContext._jsc.hadoopConfiguration()
-    digest = hashlib.sha1(SILVER_VERSION.encode())
+    digest = hashlib.sha1(code_version())
     for name in tables:
         root = jvm.org.apache.hadoop.fs.Path(f"{folder.rstrip('/')}/{name}.parquet")
         files = root.getFileSystem(conf).listFiles(root, True)
@@ -331,16 +334,17 @@ def fraud_classifier_train(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def fraud_scoring(spark: SparkSession, folder: str) -> DataFrame:
-    """Scores every silver row with the saved classifier (training it first if
-    none is saved) and writes the scores as a table."""
+    """Scores every silver row with the saved classifier and writes the scores as a table.
+
+    Trains the classifier first only where none was saved; one that is there
+    but cannot be read is an error.
+    """
     from pyspark.ml import PipelineModel
 
     path = _model_path(spark, folder)
-    try:
-        model = PipelineModel.load(path)
-    except Exception:
+    if not layers.exists(spark, f"{path}/metadata/_SUCCESS"):
         fraud_classifier_train(spark, folder)
-        model = PipelineModel.load(path)
+    model = PipelineModel.load(path)
     scores_path = _scratch(spark, folder, "fraud_scores")
     models.score(model, silver(spark, folder)).write.mode("overwrite").parquet(scores_path)
     return spark.read.parquet(scores_path)
@@ -365,11 +369,11 @@ def dimension_value_profile(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def duplicate_id_report(spark: SparkSession, folder: str) -> DataFrame:
-    return quality.duplicate_id_report(delivered_lines(spark, folder))
+    return quality.duplicate_id_report(bronze_table(spark, folder), "source_file")
 
 
 def conflicting_copies(spark: SparkSession, folder: str) -> DataFrame:
-    return quality.conflicting_copies(delivered_lines(spark, folder))
+    return quality.conflicting_copies(bronze_table(spark, folder))
 
 
 def feed_reconciliation(spark: SparkSession, folder: str) -> DataFrame:

@@ -71,8 +71,14 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
 
 
 def work_path(spark: SparkSession, *parts: str) -> str:
-    """A path under the shared folder for tables a job materialises itself."""
-    base = ensure_checkpoint_dir(spark).rstrip("/")
+    """A path under the shared folder for tables a job materialises itself.
+
+    Where the cluster names the folder in ``spark.checkpoint.dir``, paths are
+    the same for every application, so a later one finds and replaces the
+    tables and models of an earlier one.
+    """
+    named = spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
+    base = (named or ensure_checkpoint_dir(spark)).rstrip("/")
     return "/".join([base, "fraudflow", *parts])
 
 

@@ -29,13 +29,14 @@ class MissingColumnError(ValueError):
     """A feed file lacks one of the raw columns."""
 
 
-def type_text_lines(text: DataFrame, keep: list[str] | None = None) -> DataFrame:
+def type_text_lines(text: DataFrame, keep: list[str] | None = None, trim_ids: bool = True) -> DataFrame:
     """Types text feed lines into the raw schema, one output row per input row.
 
     ``text`` holds the raw fields as strings in any column order.  The
     result has the raw fields in standard order and typed, the ``keep``
     columns as they are, and ``bad_cells``: the fields, in ``text``'s column
-    order, whose cell was not null but did not parse.
+    order, whose cell was not null but did not parse.  Padding around ids is
+    removed unless ``trim_ids`` is false.
     """
     keep = list(keep if keep is not None else [c for c in text.columns if c == schema.FEED_FILE])
     require_raw_columns(text.columns)
@@ -44,7 +45,7 @@ def type_text_lines(text: DataFrame, keep: list[str] | None = None) -> DataFrame
     trimmed = text.select(
         *[F.col(c) for c in keep],
         *[
-            (parsing.strip_space(F.col(n)) if parsing.needs_trim(n) else F.col(n)).alias(n)
+            (parsing.strip_space(F.col(n)) if parsing.needs_trim(n) and (trim_ids or n != "transaction_id") else F.col(n)).alias(n)
             for n in schema.RAW_COLUMNS
         ],
         *[F.col(n).isNotNull().alias(f"_given_{n}") for n in text_order],
@@ -193,6 +194,7 @@ def read_feed_files(
             .csv(group)
             .select(*schema.RAW_COLUMNS, F.col("_metadata.file_path").alias("source_file"))
         )
-        parts.append(part)
-    text = reduce(DataFrame.unionByName, parts)
-    return type_text_lines(text, keep=["source_file"]).drop("bad_cells")
+        # Files in the standard column order hold ids as they are; older ones pad them.
+        standard = [c for c in header if c in schema.RAW_TYPES] == schema.RAW_COLUMNS
+        parts.append(type_text_lines(part, keep=["source_file"], trim_ids=not standard).drop("bad_cells"))
+    return reduce(DataFrame.unionByName, parts)

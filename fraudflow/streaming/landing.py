@@ -24,6 +24,10 @@ from fraudflow.sources import feed
 # Schema of the binaryFile source; only ``path`` is ever selected.
 FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 
+# A file is taken by name once, however old it is: by default the file source
+# skips files a week older than the newest and then forgets their names.
+FILE_AGE = "36500d"
+
 # Column naming the batch that wrote a folder of a per-batch table.
 BATCH = "batch_id"
 
@@ -35,6 +39,8 @@ def landed_files(spark: SparkSession, landing: str, files_per_batch: int = 1) ->
         .schema(FILE_SCHEMA)
         .option("maxFilesPerTrigger", files_per_batch)
         .option("latestFirst", "false")
+        .option("maxFileAge", FILE_AGE)
+        .option("fileNameOnly", "true")
         .load(landing)
         .select("path")
     )
@@ -76,7 +82,7 @@ def run_per_file(
 def ingest_files(spark: SparkSession, paths: list[str], bronze_root: str, batch_id: int) -> None:
     """Lands the lines of ``paths`` as bronze batch ``batch_id``, replacing it."""
     lines = feed.read_feed_files(spark, paths)
-    loaded_at = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
+    loaded_at = dt.datetime.now(dt.timezone.utc)
     bronze = layers.with_lineage(lines, "source_file", loaded_at)
     bronze.coalesce(1).write.mode("overwrite").parquet(batch_path(bronze_root, batch_id))
 
