@@ -8,6 +8,13 @@ import numpy as np
 import pyarrow as pa
 
 
+def parts(batches: Iterator[pa.RecordBatch], rows: int = 1_000) -> Iterator[pa.RecordBatch]:
+    """The same rows in smaller batches, so that few texts at a time become Python objects."""
+    for batch in batches:
+        for start in range(0, batch.num_rows, rows):
+            yield batch.slice(start, rows)
+
+
 def blobs(column: pa.Array | pa.ChunkedArray) -> list[bytes]:
     """Binary cells as bytes; null becomes empty."""
     return [cell or b"" for cell in column.to_pylist()]

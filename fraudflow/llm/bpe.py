@@ -20,13 +20,13 @@ import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fraudflow.llm.batches import slices
+from fraudflow.llm.batches import parts, slices
 
 # The pattern that splits a text into pieces for this family of vocabularies.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 # Characters of text split at once, and different pieces whose tokens a worker remembers.
 SPLIT_AT_ONCE = 1 << 21
-REMEMBERED = 350_000
+REMEMBERED = 150_000
 # Pieces merged at once: few enough for their trees to stay in the processor's cache.
 TOGETHER = 4096
 
@@ -196,7 +196,7 @@ def encode(docs: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
 
     def encoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         vocabulary, split = _vocabulary(shared.value), regex.compile(SPLIT).findall
-        for batch in batches:
+        for batch in parts(batches):
             texts, ids = [text or "" for text in batch.column(1).to_pylist()], []
             for start, end in slices(texts, SPLIT_AT_ONCE):
                 pieces = [split(text) for text in texts[start:end]]
@@ -218,7 +218,7 @@ def decode(tokens: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
 
     def decoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         token = shared.value.__getitem__
-        for batch in batches:
+        for batch in parts(batches):
             texts = [b"".join(map(token, ids.values.to_numpy().tolist())) for ids in batch.column(1)]
             yield pa.record_batch(
                 [batch.column(0), batch.column(1), pa.array(texts, pa.binary())], ["doc_id", "ids", "decoded"]

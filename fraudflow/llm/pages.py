@@ -18,6 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from fraudflow.llm.batches import parts
 from fraudflow.llm.urls import host_of
 
 # A slot is template if this share of the compared pages has the same text there.
@@ -205,7 +206,7 @@ def extract_text(pages: DataFrame) -> DataFrame:
     """
 
     def extracted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in parts(batches):
             texts = [
                 main_text(page or "", frozenset(template or ()))
                 for page, template in zip(batch.column(2).to_pylist(), batch.column(3).to_pylist())

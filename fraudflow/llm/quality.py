@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fraudflow.llm.batches import blobs
+from fraudflow.llm.batches import blobs, parts
 from fraudflow.session import ensure_checkpoint_dir
 
 SYMBOLS = b"#*$%&|<>"
@@ -107,7 +107,7 @@ def measures(docs: DataFrame) -> DataFrame:
     """(doc_id, the ``MEASURES``) of every document's whole text; null counts as empty."""
 
     def measured(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in parts(batches):
             table = np.array([measure(t) for t in blobs(batch.column(1))], np.int64).reshape(-1, len(MEASURES))
             yield pa.record_batch(
                 [batch.column(0), *(pa.array(column) for column in table.T)], ["doc_id", *MEASURES]

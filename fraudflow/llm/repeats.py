@@ -23,7 +23,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fraudflow.llm.batches import blobs, run_starts
+from fraudflow.llm.batches import blobs, parts, run_starts
 from fraudflow.session import ensure_checkpoint_dir
 
 LENGTH = 200
@@ -142,7 +142,7 @@ def _joined(found: dict[str, np.ndarray], keep: np.ndarray) -> pa.RecordBatch:
 
 def _anchored(batches: Iterator[pa.RecordBatch], length: int, anchor: int) -> Iterator[pa.RecordBatch]:
     """Stretches of each text.  Equal ones in a task are settled here and sent once."""
-    for batch in batches:
+    for batch in parts(batches):
         for pieces in _pieces(batch.column(0).to_pylist(), blobs(batch.column(1)), length):
             found = stretches(pieces, length, anchor)
             _, first, which, many = np.unique(
@@ -396,7 +396,7 @@ def without_spans(text: bytes, spans: list[tuple[int, int]]) -> tuple[bytes, int
 
 def _cut(batches: Iterator[pa.RecordBatch], as_text: bool) -> Iterator[pa.RecordBatch]:
     kind = pa.string() if as_text else pa.binary()
-    for batch in batches:
+    for batch in parts(batches):
         texts = blobs(batch.column(1))
         starts, ends = (batch.column(i).to_pylist() for i in (2, 3))
         rows = [without_spans(t, list(zip(s or (), e or ()))) for t, s, e in zip(texts, starts, ends)]

@@ -21,7 +21,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fraudflow.llm.batches import blobs, run_starts
+from fraudflow.llm.batches import blobs, parts, run_starts
 from fraudflow.llm.components import connected_components
 from fraudflow.session import ensure_checkpoint_dir
 
@@ -63,7 +63,7 @@ def fingerprints(docs: DataFrame, shingle_words: int = SHINGLE_WORDS) -> DataFra
     """(doc_id, simhash) with the fingerprint as a signed long; a null text counts as empty."""
 
     def hashed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in parts(batches):
             values = np.array([fingerprint(t, shingle_words) for t in blobs(batch.column(1))], np.uint64)
             yield pa.record_batch([batch.column(0), pa.array(values.view(np.int64))], ["doc_id", "simhash"])
 

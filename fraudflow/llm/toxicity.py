@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fraudflow.llm.batches import blobs, slices
+from fraudflow.llm.batches import blobs, parts, slices
 from fraudflow.llm.ngrams import BUCKET_BITS, ngrams, spaced, word_means
 
 DIMENSIONS = 4
@@ -183,7 +183,7 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, threshold: float = THRESH
     model = spark.sparkContext.broadcast(weights.astype(np.float32))  # 1 MB, whatever the input
 
     def scored(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in parts(batches):
             scores = segment_scores(blobs(batch.column(1)), model.value, bias)
             yield pa.record_batch([batch.column(0), pa.array(scores)], ["doc_id", "score"])
 
