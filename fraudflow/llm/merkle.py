@@ -99,7 +99,7 @@ def _compared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     before = None
     for batch in batches:
         rows = []
-        for group, doc, text in zip(*(batch.column(i).to_pylist() for i in (0, 2, 3))):
+        for group, last, doc, text in zip(*(column.to_pylist() for column in batch.columns)):
             text = text or ""
             tree = fingerprint(text)
             if before and before[0] == group:
@@ -111,7 +111,7 @@ def _compared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                     own_id, len(own), hashlib.sha256(edited.encode()).hexdigest(), own_tree, edited_tree,
                     likeness(own_tree, edited_tree), likeness(own_tree, tree),
                 ))
-            before = (group, doc, text, tree)
+            before = None if last else (group, doc, text, tree)
         yield pa.record_batch([pa.array([r[i] for r in rows], kind) for i, kind in enumerate(kinds)], list(names))
 
 
@@ -122,22 +122,24 @@ def compare_with_edits(docs: DataFrame) -> DataFrame:
     document's text, in order of ``doc_id``; the last one is followed by the
     first.  Returns doc_id, n_chars, edited_sha256, fingerprint,
     edited_fingerprint, near_edited and near_next (likeness to the edited and
-    to the next text).  ``docs`` needs a unique, non-null long ``doc_id`` and
-    ``text``; other columns are ignored and a null text counts as empty.
+    to the next text).  ``docs`` needs a long ``doc_id`` and ``text``; other
+    columns are ignored and a null text counts as empty.  Documents without an
+    id come first, and those that share one follow each other by text.
 
     Documents are dealt into groups of neighbours that begin at ids picked by
     hash.  The document that begins a group also ends the one before, so no
     task needs more than the rows it reads in order.
     """
     ids = docs.select(F.col("doc_id").cast("long"))
-    total, lowest = ids.agg(F.count("doc_id"), F.min("doc_id")).first()
+    total, named, lowest = ids.agg(F.count(F.lit(1)), F.count("doc_id"), F.min("doc_id")).first()
+    before_all = np.iinfo(np.int64).min  # where documents without an id are placed
     every = max(GROUP, -(-total // MOST_GROUPS))
     picked = ids.where((F.pmod(F.xxhash64("doc_id"), F.lit(every)) == 0) & (F.col("doc_id") != lowest))
-    begins = np.sort(np.array([lowest or 0, *(row[0] for row in picked.collect())], np.int64))
+    begins = np.sort(np.array([(lowest or 0) if named == total else before_all, *(row[0] for row in picked.collect())], np.int64))
 
     def dealt(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            own = batch.column(0).to_numpy()
+            own = batch.column(0).fill_null(before_all).to_numpy()
             group = np.searchsorted(begins, own, side="right") - 1
             guests = np.flatnonzero(begins[group] == own)
             rows = np.append(np.arange(len(own)), guests)
@@ -152,7 +154,7 @@ def compare_with_edits(docs: DataFrame) -> DataFrame:
         docs.select(F.col("doc_id").cast("long"), "text")
         .mapInArrow(dealt, "part long, last boolean, doc_id long, text string")
         .repartition("part")
-        .sortWithinPartitions("part", "last", "doc_id")
+        .sortWithinPartitions("part", "last", "doc_id", "text")
         .mapInArrow(
             _compared,
             "doc_id long, n_chars long, edited_sha256 string, fingerprint string, edited_fingerprint string,"

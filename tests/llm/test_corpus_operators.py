@@ -16,7 +16,7 @@ import pytest
 import tiktoken
 import xxhash
 
-from fraudflow.llm import bpe, merkle, packing, pages, quality, quotes, simhash, toxicity, urls
+from fraudflow.llm import bpe, merkle, packing, pages, quality, quotes, repeats, simhash, toxicity, urls
 from fraudflow.llm.components import connected_components
 
 SCHEMA = "doc_id long, text string, simhash string, key string, kept string"
@@ -305,3 +305,23 @@ def test_conversations_from_quotes(spark):
 )
 def test_empty_tables(spark, operator):
     assert operator(documents(spark, []).limit(0)).count() == 0
+
+
+def test_missing_and_repeated_ids(spark, monkeypatch):
+    monkeypatch.setattr(merkle, "GROUP", 2)
+    ids = [None, None, 1, 1, 1, 2, 2, 3, 4, 4, 5]
+    rows = [(i, text, "x", None, "y") for i, text in zip(ids, [*ODD, "more", "one"])]
+    docs = spark.createDataFrame(rows, SCHEMA).repartition(3)
+    labels = spark.createDataFrame([(None, 1), (1, 0), (1, 0), (4, 1)], "doc_id long, toxic int")
+    ranks = bpe.load_ranks(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken"))
+    for result in (
+        simhash.near_duplicate_groups(docs),
+        quality.judge_quality(docs),
+        packing.pack(docs),
+        toxicity.score_toxicity(docs, labels),
+        bpe.round_trip(docs, ranks),
+        merkle.compare_with_edits(docs),
+        repeats.remove_repeats(docs),
+    ):
+        got = [row.doc_id for row in result.select("doc_id").collect()]
+        assert sorted(got, key=lambda i: i or 0) == ids, result.columns
