@@ -100,21 +100,24 @@ def reply_trees(links: DataFrame) -> DataFrame:
     """(thread_id, position, replies_to, root, depth) for every message that answers one.
 
     Each round lets a message jump to where its target points, so the number
-    of rounds is the logarithm of the longest chain of replies.
+    of rounds is the logarithm of the longest chain of replies.  Messages that
+    have reached the beginning take no part in later rounds.
     """
     ensure_checkpoint_dir(links.sparkSession)
-    now = links.select("thread_id", "position", "replies_to", F.col("replies_to").alias("root"),
-                       F.lit(1).cast("long").alias("depth")).checkpoint()
-    while True:
-        target = now.select("thread_id", F.col("position").alias("root"), F.col("root").alias("further"),
-                            F.col("depth").alias("more"))
-        jumped = now.join(target, ["thread_id", "root"], "left").select(
+    moving = links.select("thread_id", "position", "replies_to", F.col("replies_to").alias("root"),
+                          F.lit(1).cast("long").alias("depth")).checkpoint()
+    arrived = moving.limit(0)
+    while not moving.isEmpty():
+        target = arrived.unionByName(moving).select(
+            "thread_id", F.col("position").alias("root"), F.col("root").alias("further"), F.col("depth").alias("more")
+        )
+        jumped = moving.join(target, ["thread_id", "root"], "left").select(
             "thread_id", "position", "replies_to", F.coalesce("further", "root").alias("root"),
             (F.col("depth") + F.coalesce("more", F.lit(0))).alias("depth"), F.col("further").isNotNull().alias("moved"),
         ).checkpoint()
-        now = jumped.drop("moved")
-        if jumped.where("moved").isEmpty():
-            return now
+        arrived = arrived.unionByName(jumped.where("not moved").drop("moved"))
+        moving = jumped.where("moved").drop("moved")
+    return arrived
 
 
 def build_conversations(messages: DataFrame) -> DataFrame:
