@@ -24,6 +24,9 @@ from fraudflow.llm.urls import host_of
 # A slot is template if this share of the compared pages has the same text there.
 SAME_SHARE = 0.9
 LEAST_PAGES = 5
+# Pages of one host that a task gets together, and how many hosts may be split for that.
+TOGETHER = 1_000
+MOST_SPLIT = 2_000
 
 MARKUP = re.compile(
     r"<!--.*?(?:-->|\Z)"
@@ -197,6 +200,21 @@ def main_text(page: str, template: frozenset[str] = frozenset()) -> str:
     return "\n".join(text for text, inside in zip(kept, central) if inside or not any(central))
 
 
+def split_hosts(hosted: DataFrame) -> DataFrame:
+    """(host, shares): into how many shares the pages of each very large host are dealt.
+
+    A host in it has more than one in ``MOST_SPLIT`` of all pages, so there
+    are fewer rows than that, whatever the input.
+    """
+    least = max(TOGETHER, hosted.count() // MOST_SPLIT)
+    return (
+        hosted.groupBy("host")
+        .agg(F.count(F.lit(1)).alias("n"))
+        .where(F.col("n") > least)
+        .select("host", F.ceil(F.col("n") / TOGETHER).alias("shares"))
+    )
+
+
 def extract_text(pages: DataFrame) -> DataFrame:
     """(page_id, url, text, n_chars): the main text of every page from its whole HTML.
 
@@ -217,8 +235,13 @@ def extract_text(pages: DataFrame) -> DataFrame:
             )
 
     hosted = pages.select("page_id", "url", "html", host_of(F.col("url")).alias("host"))
+    split = F.broadcast(split_hosts(hosted))
+    shares = F.coalesce("shares", F.lit(1).cast("long"))
+    dealt = hosted.join(split, "host", "left").withColumn("share", F.pmod(F.xxhash64("page_id", "url"), shares))
+    wrappers = induce_wrappers(pages).join(split, "host", "left")
+    copies = wrappers.select("host", "template", F.explode(F.sequence(F.lit(0).cast("long"), shares - 1)).alias("share"))
     return (
-        hosted.join(induce_wrappers(pages), "host", "left")
+        dealt.join(copies, ["host", "share"], "left")
         .select(F.col("page_id").cast("long"), "url", "html", "template")
         .mapInArrow(extracted, "page_id long, url string, text string, n_chars long")
     )

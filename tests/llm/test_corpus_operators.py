@@ -252,7 +252,10 @@ def test_url_parts_rules_and_classifier(spark):
 # Web pages
 
 
-def test_main_text_and_template(spark):
+@pytest.mark.parametrize("together", [4, pages.TOGETHER])
+def test_main_text_and_template(spark, monkeypatch, together):
+    monkeypatch.setattr(pages, "TOGETHER", together)
+
     def page(i):
         return (
             f"<html><head><title>T{i}</title><script>var a='</p>'</script></head><body><nav>Home {i}</nav>"
@@ -299,6 +302,18 @@ def test_conversations_from_quotes(spark):
     }
 
 
+def test_long_and_branching_reply_chains(spark):
+    rnd = random.Random(8)
+    answers = {(t, i): i - 1 if t == 1 else rnd.randrange(i) for t in (1, 2) for i in range(1, 70)}
+    want = {}
+    for (t, i), target in answers.items():
+        want[t, i] = (target, 0, want[t, target][2] + 1 if target else 1)
+    links = spark.createDataFrame([(t, i, a) for (t, i), a in answers.items()], "thread_id long, position long, replies_to long")
+    rows = quotes.reply_trees(links).collect()
+    assert len(rows) == len(want)
+    assert {(r.thread_id, r.position): (r.replies_to, r.root, r.depth) for r in rows} == want
+
+
 @pytest.mark.parametrize(
     "operator",
     [simhash.near_duplicate_groups, quality.judge_quality, packing.pack, merkle.compare_with_edits],
