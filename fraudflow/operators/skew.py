@@ -10,6 +10,8 @@ matching small-side rows once per sub-key.  Cold keys join as usual.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -17,8 +19,6 @@ from pyspark.sql import functions as F
 HOT_SHARE = 0.01
 # Number of sub-keys a hot key is spread over.
 SALTS = 64
-# The most rows a side may have to be broadcast instead of shuffled.
-BROADCAST_ROW_LIMIT = 1_000_000
 
 
 def hot_keys(df: DataFrame, keys: list[str], share: float = HOT_SHARE, total: int | None = None) -> list[tuple]:
@@ -29,13 +29,12 @@ def hot_keys(df: DataFrame, keys: list[str], share: float = HOT_SHARE, total: in
     total = df.count() if total is None else total
     if total == 0:
         return []
-    threshold = max(1, int(total * share))
+    threshold = math.ceil(total * share)
     rows = (
         df.groupBy(*keys)
         .agg(F.count(F.lit(1)).alias("_n"))
         .where(F.col("_n") >= threshold)
         .select(*keys)
-        .limit(int(1 / share) + 1)
         .collect()
     )
     return [tuple(r) for r in rows]
@@ -91,21 +90,3 @@ def salted_join(
             joined = joined.drop(salted_small[k])
         return joined.drop(salted_small["_salt"]).drop("_salt")
     return salted_big.join(salted_small, keys + ["_salt"], how).drop("_salt")
-
-
-def join_small(
-    big: DataFrame,
-    small: DataFrame,
-    keys: list[str],
-    how: str = "inner",
-    row_limit: int = BROADCAST_ROW_LIMIT,
-    spread_by: list[str] | None = None,
-) -> DataFrame:
-    """Joins a side expected to be small: broadcast when its size is checked.
-
-    The small side is counted first; it is broadcast only under
-    ``row_limit`` rows, otherwise the join falls back to :func:`salted_join`.
-    """
-    if small.count() <= row_limit:
-        return big.join(F.broadcast(small), keys, how)
-    return salted_join(big, small, keys, how, spread_by=spread_by)

@@ -20,16 +20,18 @@ from fraudflow.functions import parsing
 from fraudflow.operators import (
     accounts as A,
     audit,
+    behaviour,
     cleaning,
     distribution as D,
     feeds,
     graph,
+    history,
     models,
     quality,
     rules as R,
     summaries as S,
 )
-from fraudflow.plans import layers
+from fraudflow.plans import layers, published
 from fraudflow.session import work_path
 from fraudflow.sources import feed
 
@@ -288,6 +290,25 @@ def top_senders(spark: SparkSession, folder: str) -> DataFrame:
     return A.top_senders(A.sender_activity(silver(spark, folder)))
 
 
+def repeated_payments(spark: SparkSession, folder: str) -> DataFrame:
+    return behaviour.repeated_payments(silver(spark, folder))
+
+
+def sender_burst_alerts(spark: SparkSession, folder: str) -> DataFrame:
+    return behaviour.sender_burst_alerts(silver(spark, folder))
+
+
+def circular_transfers(spark: SparkSession, folder: str) -> DataFrame:
+    return behaviour.circular_transfers(silver(spark, folder))
+
+
+def transaction_features(spark: SparkSession, folder: str) -> DataFrame:
+    """Writes the feature table for fraud models, replacing an earlier one."""
+    path = _scratch(spark, folder, "transaction_features")
+    behaviour.transaction_features(silver(spark, folder)).write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
+
+
 # Distributions and sketches.
 
 def amount_percentiles_by_channel(spark: SparkSession, folder: str) -> DataFrame:
@@ -320,6 +341,10 @@ def account_rank(spark: SparkSession, folder: str) -> DataFrame:
     return graph.account_rank(silver(spark, folder))
 
 
+def device_account_graph(spark: SparkSession, folder: str) -> DataFrame:
+    return graph.device_account_graph(silver(spark, folder))
+
+
 # Models.
 
 def _model_path(spark: SparkSession, folder: str) -> str:
@@ -448,3 +473,25 @@ def export_gold_csv(spark: SparkSession, folder: str) -> DataFrame:
     gold_root = _scratch(spark, folder, "gold")
     layers.write_gold(spark, layers.gold_tables(refined, rules(spark, folder)), gold_root)
     return layers.export_gold(spark, gold_root, _scratch(spark, folder, "exports"))
+
+
+def silver_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Writes every version of each transaction, replacing an earlier table."""
+    path = _scratch(spark, folder, "silver", "history")
+    versions = history.silver_history(delivered_lines(spark, folder), read_table(spark, folder, MANIFEST))
+    versions.write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
+
+
+def published_layers(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
+    """Publishes bronze, silver and gold under ``root``, by default a fixed place in the shared folder."""
+    root = root or _scratch(spark, folder, "published")
+    return published.publish_layers(spark, bronze(spark, folder), rules(spark, folder), root)
+
+
+def layer_validation(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
+    """Checks the published tables as they are stored; publishes them first only where none are."""
+    root = root or _scratch(spark, folder, "published")
+    if not layers.exists(spark, root):
+        published_layers(spark, folder, root)
+    return published.validate_layers(spark, delivered_lines(spark, folder), rules(spark, folder), root)
