@@ -113,7 +113,7 @@ def rejects(bronze: DataFrame, share: float | None = None) -> DataFrame:
     Invalid rows carry their validation failure.  A valid row is a
     ``duplicate`` when it differs from its id's survivor; of k exact copies
     of the survivor, k - 1 are duplicates.  Rows here plus silver rows equal
-    bronze rows.  Survivors come from the per-key limited deduplication and
+    bronze rows.  Only rows of ids with several valid copies are compared.  Survivors come from the per-key limited deduplication and
     are joined back with hot ids spread over salts, so no id's copies are
     ever ranked in one task.
     """
@@ -121,8 +121,11 @@ def rejects(bronze: DataFrame, share: float | None = None) -> DataFrame:
     invalid = bronze.where(~is_valid()).select(*picked, reject_reason().alias("reason"))
     valid = bronze.where(is_valid())
     cols = valid.columns
-    survivors = dedup_by_key(valid).select("transaction_id", F.struct(*cols).alias("_kept"))
     hot = hot_keys(valid.select("transaction_id"), ["transaction_id"], share or HOT_SHARE)
+    repeated = valid.groupBy("transaction_id").agg(F.count(F.lit(1)).alias("_copies")).where(F.col("_copies") > 1)
+    ids = repeated.select("transaction_id")
+    valid = salted_join(valid, ids, ["transaction_id"], "left_semi", spread_by=cols, hot=hot).select(*cols)
+    survivors = dedup_by_key(valid).select("transaction_id", F.struct(*cols).alias("_kept"))
     tagged = salted_join(valid, survivors, ["transaction_id"], spread_by=cols, hot=hot)
     same = F.struct(*cols) == F.col("_kept")
     differing = tagged.where(~same).select(*picked, F.lit("duplicate").alias("reason"))

@@ -113,18 +113,20 @@ def approx_distinct_senders_by_location(silver: DataFrame, lg_k: int = HLL_LG_K)
     )
 
 
-def top_receivers(silver: DataFrame, k: int = 20) -> DataFrame:
+# Accounts that the top-k sketch tracks.  Its counts are off by at most about
+# 3.5 / tracked of all rows: under 0.03% here.  With fewer accounts they are exact.
+TRACKED_RECEIVERS = 16_384
+
+
+def top_receivers(silver: DataFrame, k: int = 20, tracked: int = TRACKED_RECEIVERS) -> DataFrame:
     """The ``k`` receiving accounts with the most transactions.
 
-    Counts come from a partial aggregation, whose state Spark spills to disk
-    instead of holding it in memory, and the top ``k`` from a per-task top-k
-    merge; the counts are exact, which meets any stated count error.
+    Counts are estimates of a frequent-items sketch of bounded size per task;
+    only the sketches are shuffled.  Ties at the end of the list are cut anyhow.
     """
-    order = [F.col("approx_count").desc(), F.col("receiver_account").asc()]
     return (
         silver.where(F.col("receiver_account").isNotNull())
-        .groupBy("receiver_account")
-        .agg(F.count(F.lit(1)).alias("approx_count"))
-        .orderBy(*order)
-        .limit(k)
+        .agg(F.expr(f"approx_top_k(receiver_account, {int(k)}, {int(tracked)})").alias("top"))
+        .select(F.inline("top").alias("receiver_account", "approx_count"))
+        .orderBy(F.col("approx_count").desc(), F.col("receiver_account").asc())
     )

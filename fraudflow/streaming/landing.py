@@ -84,7 +84,7 @@ def ingest_files(spark: SparkSession, paths: list[str], bronze_root: str, batch_
     lines = feed.read_feed_files(spark, paths)
     loaded_at = dt.datetime.now(dt.timezone.utc)
     bronze = layers.with_lineage(lines, "source_file", loaded_at)
-    bronze.coalesce(1).write.mode("overwrite").parquet(batch_path(bronze_root, batch_id))
+    bronze.repartition(1).write.mode("overwrite").parquet(batch_path(bronze_root, batch_id))
 
 
 def start_bronze_stream(

@@ -9,7 +9,7 @@ import datetime as dt
 import glob
 import os
 
-from fraudflow.operators import behaviour, cleaning, graph, history, rules
+from fraudflow.operators import behaviour, cleaning, distribution, graph, history, rules
 from fraudflow.plans import published
 from rows import bronze_rows, edge_bronze, raw_rows
 
@@ -140,3 +140,18 @@ def test_published_tables_are_replaced_and_damage_is_found(spark, scratch):
     failed = {(c.table_name, c.check_name) for c in published.validate_layers(
         spark, bronze, rules.DEFAULT_RULES, root).collect() if not c.passed}
     assert failed == {("device_fraud_summary", "rows"), ("device_fraud_summary", "fraud_rows")}
+
+
+def test_top_receivers_are_within_the_sketch_error(spark):
+    # Account i receives 40 * (30 - i) payments among many accounts that receive one.
+    busy = [(f"R{i:02d}", 40 * (30 - i)) for i in range(30)]
+    rows = spark.createDataFrame(busy, "receiver_account string, n int").selectExpr(
+        "receiver_account", "explode(sequence(1, n)) AS n"
+    )
+    single = spark.range(50_000).selectExpr("concat('S', id) AS receiver_account", "1 AS n")
+    nobody = spark.range(5_000).selectExpr("cast(null AS string) AS receiver_account", "1 AS n")
+    paid = rows.unionByName(single).unionByName(nobody)
+    got = [tuple(r) for r in distribution.top_receivers(paid, k=20).collect()]
+    allowed = 0.001 * (50_000 + sum(n for _, n in busy))
+    assert [name for name, _ in got[:10]] == [name for name, _ in busy[:10]]
+    assert len(got) == 20 and all(abs(n - dict(busy)[name]) <= allowed for name, n in got)
