@@ -144,14 +144,21 @@ def match(one, other, path: str = "") -> tuple[int, list[tuple[str, str, str]]]:
 
 
 def _aligned(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Per host and slot of this task's pages: pages compared, and those with the same text there."""
-    first: dict[str, tuple] = {}
-    for batch in batches:
+    """Per host and slot: neighbouring pages compared, and those with the same text there.
+
+    Rows come with the pages of a share one after the other.  Pages without text are passed over.
+    """
+    before, share_before = None, None
+    for batch in parts(batches):
         counts: dict[tuple[str, str], list[int]] = defaultdict(lambda: [0, 0])
-        for host, page in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
-            tree = folded(parse(page or "")[0])
-            known = first.setdefault(host, tree)
-            if known is tree:
+        for host, share, page in zip(*(batch.column(name).to_pylist() for name in ("host", "share", "html"))):
+            root, blocks = parse(page or "")
+            if not blocks:
+                continue
+            tree = folded(root)
+            known = before if share_before == (host, share) else None
+            before, share_before = tree, (host, share)
+            if known is None:
                 continue
             pairs = [pair for pair in match(known, tree)[1] if pair[1] or pair[2]]
             same = sum(len(a) for _, a, b in pairs if a == b)
@@ -167,14 +174,16 @@ def _aligned(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         )
 
 
-def induce_wrappers(pages: DataFrame) -> DataFrame:
+def induce_wrappers(dealt: DataFrame) -> DataFrame:
     """(host, template): the slots of each host that hold the same text on nearly every page.
 
-    Every task aligns its own pages of a host with the first of them, and the
-    counts are added up, so a host with very many pages needs no shuffle of pages.
+    ``dealt`` has every page with its host and share, each share in one
+    partition.  In order of a hash, every page of a share is aligned with the
+    one before it, so no single odd page decides, and the counts of all shares
+    are added up.
     """
     return (
-        pages.select(host_of(F.col("url")).alias("host"), "html")
+        dealt.sortWithinPartitions("host", "share", F.xxhash64("html"))
         .mapInArrow(_aligned, "host string, slot string, pages long, same long")
         .groupBy("host", "slot")
         .agg(F.sum("pages").alias("pages"), F.sum("same").alias("same"))
@@ -237,8 +246,13 @@ def extract_text(pages: DataFrame) -> DataFrame:
     hosted = pages.select("page_id", "url", "html", host_of(F.col("url")).alias("host"))
     split = F.broadcast(split_hosts(hosted))
     shares = F.coalesce("shares", F.lit(1).cast("long"))
-    dealt = hosted.join(split, "host", "left").withColumn("share", F.pmod(F.xxhash64("page_id", "url"), shares))
-    wrappers = induce_wrappers(pages).join(split, "host", "left")
+    # Both uses below read all of these columns, so that Spark shuffles the pages only once.
+    dealt = (
+        hosted.join(split, "host", "left")
+        .select("page_id", "url", "html", "host", F.pmod(F.xxhash64("page_id", "url"), shares).alias("share"))
+        .repartition("host", "share")
+    )
+    wrappers = induce_wrappers(dealt).join(split, "host", "left")
     copies = wrappers.select("host", "template", F.explode(F.sequence(F.lit(0).cast("long"), shares - 1)).alias("share"))
     return (
         dealt.join(copies, ["host", "share"], "left")

@@ -272,6 +272,19 @@ def test_main_text_and_template(spark, monkeypatch, together):
     assert [got[i].text for i in (90, 91, 92)] == ["", "", "plain"]
 
 
+def page_texts(spark, bodies, partitions=1):
+    """The main text of pages of one host with these bodies, read from so many partitions."""
+    rows = [(i, f"http://a.example/{i}", body) for i, body in enumerate(bodies)]
+    table = spark.createDataFrame(rows, "page_id long, url string, html string").repartition(partitions, "page_id")
+    return [r.text for r in sorted(pages.extract_text(table).collect(), key=lambda r: r.page_id)]
+
+
+def test_template_does_not_depend_on_partitions(spark):
+    bodies = [None, "", *(f"<div class=top>Our paper</div><p>{prose(random.Random(i), 9)}</p>" for i in range(12))]
+    want = ["", "", *(prose(random.Random(i), 9) for i in range(12))]
+    assert page_texts(spark, bodies) == page_texts(spark, bodies, 40) == want
+
+
 # Quotations
 
 
