@@ -12,7 +12,7 @@ from __future__ import annotations
 import html
 import re
 from collections import defaultdict
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -44,22 +44,55 @@ BLOCKS = frozenset(
 )
 # Elements that never hold main text.
 ASIDE = frozenset("head nav header footer aside form dialog menu".split())
-# Words in a class, id or role that say the same.
+# Elements that hold the page or its main text, whatever their class says.
+WHOLE = frozenset("html body main article".split())
+# Parts of a name that tell what a block has or lacks, not what it is: "has-sidebar", "no-comments".
+MODIFIERS = re.compile(r"(?<![^\s_-])(?:has|with|without|no)[_-]\S*", re.IGNORECASE)
+# Words in a class, id or role that say the same as the elements in ASIDE.
 ASIDE_NAMES = re.compile(
-    r"(?:^|[\s_-])(?:nav|navbar|navigation|menu|breadcrumbs?|header|footer|side-?bar|aside|complementary|cookies?|consent"
+    r"(?<![^\s_-])(nav|navbar|navigation|menu|breadcrumbs?|header|footer|side-?bar|aside|complementary|cookies?|consent"
     r"|notice|notification|alert|banner|ads?|advert\w*|sponsor\w*|promo\w*|social|share|sharing|related|recommended"
-    r"|comments?|replies|disqus|newsletter|subscribe|subscription|popup|modal|login|search|pagination)(?:$|[\s_-])",
+    r"|comments?|replies|disqus|newsletter|subscribe|subscription|popup|modal|login|search|pagination)(?![^\s_-])",
     re.IGNORECASE,
 )
 
 
 class Node:
-    """A block element: its label, whether it is aside, its text blocks and its children."""
+    """A block element: its label, whether it is aside, and if only by name, its text blocks and its children."""
 
-    __slots__ = ("label", "aside", "children", "text")
+    __slots__ = ("label", "aside", "by_name", "children", "text")
 
-    def __init__(self, label: str, aside: bool):
-        self.label, self.aside, self.children, self.text = label, aside, [], []
+    def __init__(self, label: str, aside: bool, by_name: bool = False):
+        self.label, self.aside, self.by_name = label, aside or by_name, by_name and not aside
+        self.children, self.text = [], []
+
+
+def named_aside(tag: str, names: str, central: bool) -> bool:
+    """Whether a block's class, id or role says that it is aside.
+
+    ``central`` blocks are inside an article or main element, where a header holds the headline.
+    """
+    if not names or tag in WHOLE:
+        return False
+    return any(not central or word.lower() != "header" for word in ASIDE_NAMES.findall(MODIFIERS.sub("", names)))
+
+
+def keep(nodes: Iterable[Node]) -> None:
+    """Takes back that these blocks are aside, where only their name says so."""
+    for node in nodes:
+        if node.by_name:
+            node.aside = node.by_name = False
+
+
+def keep_layout(blocks: list[tuple[tuple[Node, ...], str]]) -> None:
+    """Where asides leave nothing of a page, keeps blocks that are aside by name and hold both asides and other text.
+
+    Such a block is the layout around the page, as in ``<div class="sidebar-right">``.
+    """
+    asides = [[node for node in around if node.aside] for around, _ in blocks]
+    if all(asides):
+        holders = {id(own[0]) for own in asides if len(own) > 1}
+        keep([own[0] for own in asides if len(own) == 1 and id(own[0]) in holders])
 
 
 def parse(page: str) -> tuple[Node, list[tuple[tuple[Node, ...], str]]]:
@@ -69,6 +102,7 @@ def parse(page: str) -> tuple[Node, list[tuple[tuple[Node, ...], str]]]:
     """
     root = Node("", False)
     stack, blocks, pending = [root], [], []
+    headline = False
 
     def flush() -> None:
         if pending:
@@ -98,14 +132,18 @@ def parse(page: str) -> tuple[Node, list[tuple[tuple[Node, ...], str]]]:
         if open_tag == "p" or open_tag == tag and tag in ("li", "dt", "dd", "tr", "td", "th") or open_tag == "head" != tag:
             stack.pop()
         names = " ".join(name.strip("\"'") for name in NAMES.findall(found[4] or ""))
-        kept_header = tag == "header" and any(n.label.partition(".")[0] in ("article", "main") for n in stack)
-        node = Node(f"{tag}.{names}" if names else tag,
-                    tag in ASIDE and not kept_header or bool(names and ASIDE_NAMES.search(names)))
+        central = any(n.label.partition(".")[0] in ("article", "main") for n in stack)
+        node = Node(f"{tag}.{names}" if names else tag, tag in ASIDE and not (tag == "header" and central),
+                    named_aside(tag, names, central))
+        if tag == "main" or tag == "h1" and central and not headline:
+            keep([*stack, node])  # what is around the main text or its headline is not aside
+        headline |= tag == "h1"
         stack[-1].children.append(node)
         if tag != "hr":
             stack.append(node)
     pending.append(page[at:])
     flush()
+    keep_layout(blocks)
     return root, blocks
 
 

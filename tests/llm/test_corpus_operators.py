@@ -272,6 +272,23 @@ def test_main_text_and_template(spark, monkeypatch, together):
     assert [got[i].text for i in (90, 91, 92)] == ["", "", "plain"]
 
 
+@pytest.mark.parametrize(
+    "page",
+    [
+        "<body class='has-sidebar'><div>Title</div><p>Story</p><div class=sidebar>Aside</div>",
+        "<body class='nav-open'><main id=search><h1>Title</h1><p>Story</p></main><div class=menu>Aside</div>",
+        "<article class='post has-comments'><h1>Title</h1><p>Story</p><div class=comments>Aside</div></article>",
+        "<article><div class=entry-header><h2>Title</h2></div><p>Story</p><div class='share header'>Aside</div></article>",
+        "<div class=sidebar-right><article><h1>Title</h1><p>Story</p></article><div class=ads>Aside</div></div><p>Outside</p>",
+        "<div class=sidebar-right><h2>Title</h2><p>Story</p><div class=sidebar>Aside</div></div><footer>Aside</footer>",
+        "<div class='story with-sidebar-left'><h2>Title</h2><p>Story</p></div><div class='ads no-print'>Aside</div>",
+        "<div class=story><h1>Title</h1><p>Story</p></div><div class=related><article><h1>Aside</h1></article></div>",
+    ],
+)
+def test_names_do_not_hide_the_main_text(page):
+    assert pages.main_text(page) == "Title\nStory"
+
+
 def page_texts(spark, bodies, partitions=1):
     """The main text of pages of one host with these bodies, read from so many partitions."""
     rows = [(i, f"http://a.example/{i}", body) for i, body in enumerate(bodies)]
