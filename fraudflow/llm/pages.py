@@ -148,9 +148,11 @@ def parse(page: str) -> tuple[Node, list[tuple[tuple[Node, ...], str]]]:
 
 
 def folded(node: Node) -> tuple[str, str, list]:
-    """(label, text, children) with neighbouring leaves of one label as a single node."""
+    """(label, text, children) without asides, and with neighbouring leaves of one label as a single node."""
     children: list[list] = []
     for child in node.children:
+        if child.aside:
+            continue
         label, text, below = folded(child)
         if children and not below and not children[-1][2] and children[-1][0] == label:
             children[-1][1] += "\n" + text
@@ -184,27 +186,24 @@ def match(one, other, path: str = "") -> tuple[int, list[tuple[str, str, str]]]:
 def _aligned(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Per host and slot: neighbouring pages compared, and those with the same text there.
 
-    Rows come with the pages of a share one after the other.  Pages without text are passed over.
+    Rows come with the pages of a share one after the other.  Pages with no text but asides are passed over.
     """
     before, share_before = None, None
     for batch in parts(batches):
         counts: dict[tuple[str, str], list[int]] = defaultdict(lambda: [0, 0])
         for host, share, page in zip(*(batch.column(name).to_pylist() for name in ("host", "share", "html"))):
             root, blocks = parse(page or "")
-            if not blocks:
+            if all(any(node.aside for node in around) for around, _ in blocks):
                 continue
             tree = folded(root)
             known = before if share_before == (host, share) else None
             before, share_before = tree, (host, share)
-            if known is None:
-                continue
-            pairs = [pair for pair in match(known, tree)[1] if pair[1] or pair[2]]
-            same = sum(len(a) for _, a, b in pairs if a == b)
-            if 2 * same > sum(max(len(a), len(b)) for _, a, b in pairs):
+            if known is None or known == tree:
                 continue  # copies of one page do not tell template from content
-            for path, a, b in pairs:
-                counts[host, path][0] += 1
-                counts[host, path][1] += a == b
+            for path, a, b in match(known, tree)[1]:
+                if a or b:
+                    counts[host, path][0] += 1
+                    counts[host, path][1] += a == b
         rows = [(*key, *value) for key, value in counts.items()]
         kinds = (pa.string(), pa.string(), pa.int64(), pa.int64())
         yield pa.record_batch(

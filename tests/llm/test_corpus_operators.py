@@ -301,6 +301,13 @@ def test_template_does_not_depend_on_partitions(spark):
     want = ["", "", *(prose(random.Random(i), 9) for i in range(12))]
     assert page_texts(spark, bodies) == page_texts(spark, bodies, 40) == want
 
+def test_template_longer_than_the_content_and_copies(spark):
+    notice = "<div class=top>" + "All rights are kept by our paper. " * 9 + "</div>"
+    short = [f"<nav>{i}</nav>{notice}<p>Story {i}</p>" for i in range(12)]
+    assert page_texts(spark, short, 3) == [f"Story {i}" for i in range(12)]
+    copies = [f"<nav>{i}</nav><h1>Title</h1><p>Story</p>" for i in range(12)]
+    assert page_texts(spark, copies, 3) == ["Title\nStory"] * 12
+
 
 # Quotations
 
