@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fraudflow.llm import packing, quality, repeats, simhash, toxicity
+from fraudflow.llm import jobs, packing, quality, repeats, simhash, toxicity
 from fraudflow.session import fresh_work_path
 
 
@@ -46,8 +46,8 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, folder: str) ->
 
 
 def pack_batches(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Deals the documents into padded batches."""
-    return packing.pack(docs)
+    """Deals the documents into padded batches that fit a budget of tokens."""
+    return packing.pack_tokens(docs, jobs.token_ranks())
 
 
 STAGES = [

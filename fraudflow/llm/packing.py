@@ -13,6 +13,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
+from fraudflow.llm import bpe
+from fraudflow.session import fresh_work_path
+
 BUCKETS = 16
 TOKEN_BUDGET = 16_384
 # Documents of a bucket that are numbered together in one task.
@@ -62,7 +65,8 @@ def pack(
     """(doc_id, n_tokens, bucket_tokens, batch_id, position): every document in one batch.
 
     ``docs`` needs a non-null ``doc_id``, and ``text`` unless ``length`` gives
-    the number of tokens.  ``bucket_tokens`` is the padded length.  A batch
+    the number of tokens; without it every word between white space counts as
+    one token.  ``bucket_tokens`` is the padded length.  A batch
     holds as many documents as fit ``token_budget`` after padding; a document
     longer than the budget is a batch by itself.  The driver receives one row
     per histogram bin, some hundreds for each doubling of the longest text.
@@ -91,3 +95,13 @@ def pack(
         F.concat_ws("-", "bucket_tokens", "share", F.floor(F.col("number") / fits)).alias("batch_id"),
         (F.col("number") % fits).cast("int").alias("position"),
     )
+
+
+def pack_tokens(docs: DataFrame, ranks: dict[bytes, int], token_budget: int = TOKEN_BUDGET) -> DataFrame:
+    """As :func:`pack`, with lengths in tokens of the byte-level BPE vocabulary ``ranks``.
+
+    The counts are stored in the shared folder, because packing reads them twice.
+    """
+    path = fresh_work_path(docs.sparkSession, "token-counts")
+    bpe.count_tokens(docs, ranks).write.parquet(path)
+    return pack(docs.sparkSession.read.parquet(path), F.col("n_tokens"), token_budget=token_budget)

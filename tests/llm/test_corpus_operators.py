@@ -16,7 +16,8 @@ import pytest
 import tiktoken
 import xxhash
 
-from fraudflow.llm import bpe, merkle, packing, pages, quality, quotes, repeats, simhash, toxicity, urls
+import corpus_pipeline
+from fraudflow.llm import bpe, jobs, merkle, packing, pages, quality, quotes, repeats, simhash, toxicity, urls
 from fraudflow.llm.components import connected_components
 
 SCHEMA = "doc_id long, text string, simhash string, key string, kept string"
@@ -156,6 +157,19 @@ def test_every_document_is_packed_once(spark):
         assert len(own) == 1 or sum(r.bucket_tokens for r in own) <= 500
         assert sorted(r.position for r in own) == list(range(len(own)))
 
+def test_batches_fit_a_budget_of_tokens(spark, scratch):
+    ranks = bpe.load_ranks(os.path.join(os.environ["TOKENIZER_DIR"], jobs.VOCABULARY))
+    library = tiktoken.Encoding("own", pat_str=bpe.SPLIT, mergeable_ranks=ranks, special_tokens={})
+    texts = ODD + ["xq" * 9000, *(prose(random.Random(i), 2000) for i in range(20))]
+    documents(spark, texts).write.parquet(f"{scratch}/documents.parquet")
+    docs = spark.read.parquet(f"{scratch}/documents.parquet")
+    for result in (jobs.length_batches(spark, scratch), corpus_pipeline.pack_batches(spark, docs, scratch)):
+        rows = result.collect()
+        assert {r.doc_id: r.n_tokens for r in rows} == {i: len(library.encode_ordinary(t or "")) for i, t in enumerate(texts)}
+        for _, own in itertools.groupby(sorted(rows, key=lambda r: r.batch_id), lambda r: r.batch_id):
+            held = [r.bucket_tokens for r in own]
+            assert len(held) == 1 or sum(held) <= packing.TOKEN_BUDGET
+
 
 # Toxicity
 
