@@ -134,7 +134,7 @@ def compare_with_edits(docs: DataFrame) -> DataFrame:
     total, named, lowest = ids.agg(F.count(F.lit(1)), F.count("doc_id"), F.min("doc_id")).first()
     before_all = np.iinfo(np.int64).min  # where documents without an id are placed
     every = max(GROUP, -(-total // MOST_GROUPS))
-    picked = ids.where((F.pmod(F.xxhash64("doc_id"), F.lit(every)) == 0) & (F.col("doc_id") != lowest))
+    picked = ids.where((F.pmod(F.xxhash64("doc_id"), F.lit(every)) == 0) & (F.col("doc_id") != lowest)).distinct()
     begins = np.sort(np.array([(lowest or 0) if named == total else before_all, *(row[0] for row in picked.collect())], np.int64))
 
     def dealt(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -234,6 +234,13 @@ def test_fingerprints_and_edits(spark, monkeypatch):
             assert rows[i].near_edited > 0.3 > rows[i].near_next
 
 
+def test_repeated_id_that_begins_a_group(spark, monkeypatch):
+    monkeypatch.setattr(merkle, "GROUP", 1)  # every id begins a group
+    ids = [1, 2, 3, 4, 4, 5, 6]
+    docs = spark.createDataFrame([(i, f"text {n}") for n, i in enumerate(ids)], "doc_id long, text string")
+    assert sorted(r.doc_id for r in merkle.compare_with_edits(docs).collect()) == ids
+
+
 def test_differing_branches_locate_edits():
     one = merkle.fingerprint("a b c\nd e f\n\ng h\ni j")
     assert merkle.differing_paragraphs(one, merkle.fingerprint("a b c\nd e f\n\ng h\ni k")) == [(1, 1)]
