@@ -5,6 +5,9 @@
 of them; the last returns the batches.  :func:`run` applies them all and keeps
 each step's result as a table in the shared folder, so a lost executor costs
 only work on the current step.
+
+``doc_id`` should never be null: batches name their documents by it, and the
+first step leaves out documents without one.
 """
 
 from __future__ import annotations
@@ -17,20 +20,23 @@ from fraudflow.session import fresh_work_path
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Drops documents that the quality rules reject."""
+    """Drops documents that the quality rules reject, and those without an id, whatever their text."""
     kept = quality.judge_quality(docs).where("kept").select("doc_id")
     return docs.join(kept, "doc_id", "left_semi").select(*docs.columns)
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Drops documents predicted toxic by a model learnt from the folder's ``labels``."""
+    """Drops documents predicted toxic by a model learnt from the folder's ``labels``.
+
+    Documents without an id stay, also toxic ones; :func:`keep_good_quality` leaves them out before.
+    """
     labels = spark.read.parquet(f"{folder}/labels.parquet")
     toxic = toxicity.score_toxicity(docs, labels).where("predicted = 1").select("doc_id")
     return docs.join(toxic, "doc_id", "left_anti").select(*docs.columns)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keeps the document with the smallest id of every near-duplicate group."""
+    """Keeps the document with the smallest id of every near-duplicate group, and none without an id."""
     first = simhash.near_duplicate_groups(docs).where("doc_id = component_id").select("doc_id")
     return docs.join(first, "doc_id", "left_semi").select(*docs.columns)
 
