@@ -68,13 +68,13 @@ class Chunk:
 
 
 def _chunks(batches: Iterator[pa.RecordBatch], at_once: int, reach: int = 0) -> Iterator[Chunk]:
-    """Chunks of about ``at_once`` words from rows of (doc_id, text).
+    """Chunks of about ``at_once`` words from rows of (doc_id, text) that have a doc_id.
 
     Where rows go on with lists of hits, words from ``reach`` before a hit's
     start to its end are marked.
     """
     pieces, held = [], 0
-    for rows, texts in texts_at_once(batches):
+    for rows, texts in texts_at_once(batch.filter(batch.column(0).is_valid()) for batch in batches):
         words, counts = word_hashes(texts)
         change = np.zeros(len(words) + 1, np.int32)
         if rows.num_columns > 2:

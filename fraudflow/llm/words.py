@@ -58,9 +58,8 @@ def whole_windows(counts: np.ndarray, size: int) -> np.ndarray:
 
 
 def texts_at_once(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, list[bytes]]]:
-    """Rows with a doc_id in the first column, with their texts from the second, ``AT_ONCE`` bytes at a time."""
+    """Rows with their texts from the second column, about ``AT_ONCE`` bytes at a time."""
     for batch in parts(batches):
-        batch = batch.filter(batch.column(0).is_valid())
         texts = blobs(batch.column(1))
         for start, end in slices(texts, AT_ONCE):
             yield batch.slice(start, end - start), texts[start:end]
