@@ -31,9 +31,9 @@ from fraudflow.llm.words import rolling, texts_at_once, whole_windows, word_hash
 WINDOW = 20
 BLOCK = (WINDOW + 1) // 2
 # Words compared within a task before the rest is sent on.
-WORDS_AT_ONCE = 1_000_000
+WORDS_AT_ONCE = 600_000
 # Bytes of text whose windows are dealt to one group.
-GROUP_BYTES = 24 << 20
+GROUP_BYTES = 12 << 20
 
 REPEAT = ["doc_id", "start", "end", "source_id", "source_start"]
 REPEATS = ", ".join(f"{name} long" for name in REPEAT)
