@@ -12,13 +12,15 @@ nothing here sends one account's raw rows to a single task:
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from fraudflow.functions import measures as M
 from fraudflow.operators.skew import salted_join
 
 MICROS_PER_HOUR = 3_600 * 1_000_000
+# From here on, running totals of amounts no longer fit a decimal.
+HUGE = 1e30
 
 
 def epoch_micros(ts: str | Column = "timestamp") -> Column:
@@ -114,22 +116,26 @@ def sender_velocity(silver: DataFrame, hours: int = 24, bucket_hours: int | None
     ``transaction_id`` has to be unique.
     """
     width = (bucket_hours or 1) * MICROS_PER_HOUR
+    huge = F.col("amount") >= HUGE
     rows = silver.where(F.col("sender_account").isNotNull()).select(
         "transaction_id",
         "sender_account",
         "timestamp",
         # Large amounts too must cancel out exactly, so they are decimals here.
         F.coalesce(M.exact_amount(), F.lit(0)).alias("_exact"),
-        F.coalesce(M.large_amount().try_cast(M.WHOLE), F.lit(0)).alias("_large"),
+        F.coalesce(F.when(~huge, M.large_amount().try_cast(M.WHOLE)), F.lit(0)).alias("_large"),
+        # Beyond decimals, doubles have to do; their number tells whether the window holds any.
+        F.when(huge, F.col("amount")).otherwise(0.0).alias("_huge"),
+        huge.cast("int").alias("_huge_n"),
         epoch_micros().alias("_t"),
     )
-    nothing = [F.lit(0).cast(rows.schema[c].dataType).alias(c) for c in ("_exact", "_large")]
+    nothing = [F.lit(0).cast(rows.schema[c].dataType).alias(c) for c in ("_exact", "_large", "_huge", "_huge_n")]
     keys = ["transaction_id", "sender_account", "timestamp"]
     marks = rows.select(*keys, *nothing, (F.col("_t") - hours * MICROS_PER_HOUR - 1).alias("_t"), F.lit(0).alias("_n"))
     events = rows.withColumn("_n", F.lit(1)).unionByName(marks).withColumn(
         "_bucket", F.floor(F.col("_t") / F.lit(width)).cast("bigint")
     )
-    measures = ["_n", "_exact", "_large"]
+    measures = ["_n", "_exact", "_large", "_huge", "_huge_n"]
     inside = Window.partitionBy("sender_account", "_bucket").orderBy("_t").rangeBetween(Window.unboundedPreceding, 0)
     earlier = Window.partitionBy("sender_account").orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
     buckets = events.groupBy("sender_account", "_bucket").agg(*[F.sum(m).alias(m) for m in measures])
@@ -144,7 +150,7 @@ def sender_velocity(silver: DataFrame, hours: int = 24, bucket_hours: int | None
         .join(before, ["sender_account", "_bucket"])
         .select(*keys, *[(sign * (F.col(m) + F.col(f"_before{m}"))).alias(m) for m in measures])
     )
-    large = F.sum("_large").cast("double")
+    large = F.sum("_large").cast("double") + F.when(F.sum("_huge_n") > 0, F.sum("_huge")).otherwise(0.0)
     return running.groupBy(*keys).agg(
         F.sum("_n").cast("bigint").alias("count_24h"),
         M.total_of(F.sum("_exact"), F.when(large != 0, large)).alias("amount_24h"),
@@ -185,3 +191,43 @@ def top_senders(activity: DataFrame, k: int = 20) -> DataFrame:
         .limit(k)
     )
     return top.withColumn("rank", F.row_number().over(Window.orderBy(*order)).cast("int"))
+
+
+def account_statements(silver: DataFrame) -> DataFrame:
+    """Monthly statement of every account: opening balance, money in and out, closing balance.
+
+    Balances start at 0 and may be negative.  A self-transfer counts on both
+    sides; where one account is null, the other still has its entry.  Sums are
+    exact, and an account meets one row per month in a task.
+    """
+    sides = {"in": "receiver_account", "out": "sender_account"}
+    month = F.trunc("timestamp", "month").alias("month")
+    entries = [silver.select(F.col(c).alias("account"), month, F.lit(side).alias("side"), "amount") for side, c in sides.items()]
+    measures = []
+    for side in sides:
+        own = F.when(F.col("side") == side, F.col("amount"))
+        measures += [
+            F.count(own).alias(f"payments_{side}"),
+            F.coalesce(F.sum(M.exact_amount(own)), F.lit(0)).alias(f"exact_{side}"),
+            F.coalesce(F.sum(M.large_amount(own)), F.lit(0.0)).alias(f"large_{side}"),
+        ]
+    months = entries[0].unionByName(entries[1]).where("account is not null").groupBy("account", "month").agg(*measures)
+    so_far = Window.partitionBy("account").orderBy("month").rowsBetween(Window.unboundedPreceding, 0)
+    earlier = so_far.rowsBetween(Window.unboundedPreceding, -1)
+
+    def money(exact: Column, large: Column) -> Column:
+        return M.total_of(F.coalesce(exact, F.lit(0)), F.coalesce(large, F.lit(0.0)))
+
+    def balance(months: WindowSpec) -> Column:
+        return money(*[F.sum(F.col(f"{kind}_in") - F.col(f"{kind}_out")).over(months) for kind in ("exact", "large")])
+
+    return months.select(
+        "account",
+        "month",
+        balance(earlier).alias("opening_balance"),
+        "payments_in",
+        money(F.col("exact_in"), F.col("large_in")).alias("money_in"),
+        "payments_out",
+        money(F.col("exact_out"), F.col("large_out")).alias("money_out"),
+        balance(so_far).alias("closing_balance"),
+    )

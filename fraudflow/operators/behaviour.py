@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from fraudflow.functions import measures as M
 from fraudflow.operators.accounts import MICROS_PER_HOUR, epoch_micros, sender_velocity
 from fraudflow.operators.skew import hot_keys, salted_join
 
@@ -75,6 +76,46 @@ def sender_burst_alerts(silver: DataFrame, multiple: float = 3.0) -> DataFrame:
     )
 
 
+def account_sessions(silver: DataFrame, gap_hours: float = 1.0) -> DataFrame:
+    """Bursts of payments of one sender, each at most ``gap_hours`` after the one before.
+
+    Every payment with a sender is in exactly one session; a lone one starts
+    and ends its own.  A session is numbered by the starts so far, counted
+    within days and joined by those of earlier days, and then aggregated, so
+    that even a session of very many payments needs no task of its own.
+    """
+    rows = silver.where(F.col("sender_account").isNotNull()).select(
+        "sender_account", "timestamp", "amount", "location", "is_fraud", epoch_micros().alias("_t")
+    )
+    rows = rows.withColumn("_day", time_bucket(F.col("_t"), 24 * MICROS_PER_HOUR))
+    in_day = Window.partitionBy("sender_account", "_day").orderBy("_t")
+    by_day = Window.partitionBy("sender_account").orderBy("_day")
+    ends = rows.groupBy("sender_account", "_day").agg(F.min("_t").alias("_first"), F.max("_t").alias("_last"))
+    gap = int(gap_hours * MICROS_PER_HOUR)
+    goes_on = F.coalesce(F.col("_first") - F.lag("_last").over(by_day) <= gap, F.lit(False))
+    ends = ends.select("sender_account", "_day", "_first", goes_on.alias("_goes_on"))
+    # Of payments at one instant, the first in order opens the session for all.
+    starts = (F.col("_t") - F.lag("_t").over(in_day) > gap).cast("int")
+    marked = rows.withColumn("_start", F.coalesce(starts, F.lit(0)))
+    counts = marked.groupBy("sender_account", "_day").agg(F.sum("_start").alias("_starts")).join(ends, ["sender_account", "_day"])
+    opened = F.sum(F.col("_starts") + (~F.col("_goes_on")).cast("int")).over(by_day.rowsBetween(Window.unboundedPreceding, 0))
+    before = counts.select("sender_account", "_day", (opened - F.col("_starts")).alias("_before"))
+    return (
+        marked.withColumn("_number", F.sum("_start").over(in_day.rowsBetween(Window.unboundedPreceding, 0)))
+        .join(before, ["sender_account", "_day"])
+        .groupBy("sender_account", (F.col("_number") + F.col("_before")).alias("_session"))
+        .agg(
+            F.min("timestamp").alias("started_at"),
+            F.max("timestamp").alias("ended_at"),
+            F.count(F.lit(1)).alias("payments_count"),
+            M.total_amount().alias("total_amount"),
+            F.count_distinct("location").alias("locations"),
+            M.true_count().alias("fraud_count"),
+        )
+        .drop("_session")
+    )
+
+
 # Columns whose first use by a sender is a feature, and the feature's name.
 FIRST_USES = {"receiver_account": "new_receiver", "device_hash": "new_device", "location": "new_location"}
 

@@ -229,12 +229,12 @@ def monthly_running_totals(monthly: DataFrame) -> DataFrame:
     w = Window.orderBy("transaction_year", "transaction_month").rowsBetween(
         Window.unboundedPreceding, Window.currentRow
     )
-    running_amount = F.sum(F.col("total_amount").cast(M.AMOUNT_DECIMAL)).over(w)
+    parts = [F.sum(part("total_amount")).over(w) for part in (M.exact_amount, M.large_amount)]
     return monthly.select(
         "transaction_year",
         "transaction_month",
         F.sum("transactions_count").over(w).cast("bigint").alias("running_count"),
-        M.round_money(running_amount).alias("running_amount"),
+        M.total_of(*parts).alias("running_amount"),
     )
 
 
@@ -253,10 +253,14 @@ def monthly_growth(monthly: DataFrame) -> DataFrame:
     joined = monthly.join(prev, ["transaction_year", "transaction_month"], "left")
 
     def cents(c: str):
-        return (F.col(c).cast(M.AMOUNT_DECIMAL) * 100).cast(M.WHOLE)
+        return (M.exact_amount(c) * 100).cast(M.WHOLE)
 
     count_change = M.percent(F.col("transactions_count") - F.col("prev_count"), F.col("prev_count"))
-    amount_change = M.percent(cents("total_amount") - cents("prev_amount"), cents("prev_amount"))
+    amount, before = F.col("total_amount"), F.col("prev_amount")
+    # Totals too large for exact cents are compared as doubles.
+    amount_change = F.when(
+        F.greatest(F.abs(amount), F.abs(before)) < M.LARGE, M.percent(cents("total_amount") - cents("prev_amount"), cents("prev_amount"))
+    ).when(before != 0, F.round((amount - before) / before * 100, 2))
     return joined.select(
         "transaction_year",
         "transaction_month",

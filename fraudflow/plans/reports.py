@@ -27,6 +27,7 @@ from fraudflow.operators import (
     graph,
     history,
     models,
+    money_trail,
     quality,
     rules as R,
     summaries as S,
@@ -302,6 +303,21 @@ def circular_transfers(spark: SparkSession, folder: str) -> DataFrame:
     return behaviour.circular_transfers(silver(spark, folder))
 
 
+def account_sessions(spark: SparkSession, folder: str) -> DataFrame:
+    return behaviour.account_sessions(silver(spark, folder))
+
+
+def account_statements(spark: SparkSession, folder: str) -> DataFrame:
+    """Writes every account's monthly statements, replacing earlier ones."""
+    path = _scratch(spark, folder, "account_statements")
+    A.account_statements(silver(spark, folder)).write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
+
+
+def fraud_money_trail(spark: SparkSession, folder: str) -> DataFrame:
+    return money_trail.fraud_money_trail(silver(spark, folder))
+
+
 def transaction_features(spark: SparkSession, folder: str) -> DataFrame:
     """Writes the feature table for fraud models, replacing an earlier one."""
     path = _scratch(spark, folder, "transaction_features")
@@ -483,6 +499,14 @@ def silver_history(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
+def payments_as_of(spark: SparkSession, folder: str) -> DataFrame:
+    return history.payments_as_of(silver_history(spark, folder))
+
+
+def fraud_rate_maturity(spark: SparkSession, folder: str) -> DataFrame:
+    return history.fraud_rate_maturity(silver_history(spark, folder))
+
+
 def published_layers(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
     """Publishes bronze, silver and gold under ``root``, by default a fixed place in the shared folder."""
     root = root or _scratch(spark, folder, "published")
