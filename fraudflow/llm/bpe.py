@@ -209,23 +209,6 @@ def encode(docs: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
     return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(encoded, "doc_id long, ids array<int>")
 
 
-def count_tokens(docs: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
-    """(doc_id, n_tokens): how many ids :func:`encode` gives for every whole text."""
-    shared = docs.sparkSession.sparkContext.broadcast(tuple(ranks.items()))  # one vocabulary file
-
-    def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        vocabulary, split = _vocabulary(shared.value), regex.compile(SPLIT).findall
-        for batch in parts(batches):
-            texts, counts = [text or "" for text in batch.column(1).to_pylist()], []
-            for start, end in slices(texts, SPLIT_AT_ONCE):
-                pieces = [split(text) for text in texts[start:end]]
-                known = vocabulary.lookup(set(chain.from_iterable(pieces)))
-                counts += [sum(map(len, map(known.__getitem__, own))) for own in pieces]
-            yield pa.record_batch([batch.column(0), pa.array(counts, pa.int64())], ["doc_id", "n_tokens"])
-
-    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(counted, "doc_id long, n_tokens long")
-
-
 def decode(tokens: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
     """(doc_id, ids, decoded): the UTF-8 bytes that each row's token ids stand for."""
     words = [b""] * (max(ranks.values(), default=-1) + 1)

@@ -8,20 +8,25 @@ into batches that fit a token budget.
 
 from __future__ import annotations
 
+import functools
+from collections import deque
+from collections.abc import Iterator
+
 import numpy as np
+import pyarrow as pa
+import tiktoken
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from fraudflow.llm import bpe
+from fraudflow.llm.batches import parts
 from fraudflow.session import fresh_work_path
 
 BUCKETS = 16
 TOKEN_BUDGET = 16_384
 # Documents of a bucket that are numbered together in one task.
 DEALT_TOGETHER = 10_000
-# Lengths are exact up to this and then rounded up by less than one part in 256.
-EXACT_UP_TO = 512
 
 
 def word_count() -> Column:
@@ -29,33 +34,44 @@ def word_count() -> Column:
     return F.coalesce(F.expr(r"regexp_count(text, '[^\\x20\\x09-\\x0D]+')"), F.lit(0)).cast("long")
 
 
-def rounded_length(length: Column) -> Column:
-    """The length, or for long texts the next of 256 steps within its power of two."""
-    step = F.pow(F.lit(2.0), F.floor(F.log2(F.greatest(length, F.lit(1)).cast("double"))) - 8)
-    return F.when(length <= EXACT_UP_TO, length).otherwise((F.ceil(length / step) * step).cast("long"))
-
-
 def bucket_tops(tops: np.ndarray, counts: np.ndarray, totals: np.ndarray, buckets: int) -> list[int]:
     """Bucket tops, ascending, that minimise padding over a histogram of lengths.
 
-    ``tops`` are ascending bin tops, with ``counts`` documents and ``totals``
-    tokens in each.  Fewer bins than buckets give one bucket per bin.
+    ``tops`` are the different lengths, ascending, with ``counts`` documents and
+    ``totals`` tokens in each.  Fewer lengths than buckets give one bucket each.
+
+    The last bucket of a division may begin after any length i.  Its padding is
+    then a linear function of its top, with the documents up to i as slope, so
+    the best i for ascending tops is found on the lower hull of these lines.
     """
     n = len(tops)
-    many, held = np.append(0, np.cumsum(counts)), np.append(0, np.cumsum(totals))
-    cost = np.append(0.0, np.full(n, np.inf))
-    choice = np.zeros((min(buckets, n) + 1, n + 1), np.int64)
+    tops, many, held = tops.tolist(), [0, *np.cumsum(counts).tolist()], [0, *np.cumsum(totals).tolist()]
+    cost: list[int | None] = [0] + [None] * n
+    choices = []
     for used in range(1, min(buckets, n) + 1):
-        new = np.full(n + 1, np.inf)
+        hull: deque[tuple[int, int, int]] = deque()
+        new: list[int | None] = [None] * (n + 1)
+        choice = [0] * (n + 1)
         for j in range(used, n + 1):
-            padding = cost[:j] + (many[j] - many[:j]) * float(tops[j - 1]) - (held[j] - held[:j])
-            choice[used, j] = i = int(padding.argmin())
-            new[j] = padding[i]
+            i, top = j - 1, tops[j - 1]
+            if cost[i] is not None:
+                slope, start = -many[i], cost[i] + held[i]
+                while len(hull) > 1:
+                    (slope1, start1, _), (slope2, start2, _) = hull[-2], hull[-1]
+                    if (start - start1) * (slope1 - slope2) > (start2 - start1) * (slope1 - slope):
+                        break
+                    hull.pop()
+                hull.append((slope, start, i))
+            while len(hull) > 1 and hull[1][0] * top + hull[1][1] <= hull[0][0] * top + hull[0][1]:
+                hull.popleft()
+            slope, start, choice[j] = hull[0]
+            new[j] = slope * top + start + many[j] * top - held[j]
         cost = new
+        choices.append(choice)
     result, j = [], n
-    for used in range(min(buckets, n), 0, -1):
-        result.append(int(tops[j - 1]))
-        j = choice[used, j]
+    for choice in reversed(choices):
+        result.append(tops[j - 1])
+        j = choice[j]
     return result[::-1]
 
 
@@ -69,18 +85,18 @@ def pack(
     one token.  ``bucket_tokens`` is the padded length.  A batch
     holds as many documents as fit ``token_budget`` after padding; a document
     longer than the budget is a batch by itself.  The driver receives one row
-    per histogram bin, some hundreds for each doubling of the longest text.
+    for each different length; texts of t tokens in all have fewer than
+    sqrt(2 t) of them.
     """
     sized = docs.select("doc_id", (word_count() if length is None else length.cast("long")).alias("n_tokens"))
-    sized = sized.withColumn("bin", rounded_length(F.col("n_tokens")))
-    bins = sized.groupBy("bin").agg(F.count(F.lit(1)).alias("n"), F.sum("n_tokens").alias("total")).collect()
-    bins.sort(key=lambda row: row["bin"])
-    columns = [np.array([row[name] for row in bins], np.int64) for name in ("bin", "n", "total")]
+    lengths = sized.groupBy("n_tokens").agg(F.count(F.lit(1)).alias("n"), F.sum("n_tokens").alias("total")).collect()
+    lengths.sort(key=lambda row: row["n_tokens"])
+    columns = [np.array([row[name] for row in lengths], np.int64) for name in ("n_tokens", "n", "total")]
     tops = bucket_tops(*columns, buckets)
     place = np.searchsorted(tops, columns[0])
     top, shares = F.lit(None).cast("long"), F.lit(1)
     for i in reversed(range(len(tops))):
-        inside = F.col("bin") <= tops[i]
+        inside = F.col("n_tokens") <= tops[i]
         top = F.when(inside, tops[i]).otherwise(top)
         shares = F.when(inside, -(-int(columns[1][place == i].sum()) // DEALT_TOGETHER)).otherwise(shares)
     dealt = sized.withColumn("bucket_tokens", top.cast("long")).withColumn(
@@ -97,11 +113,30 @@ def pack(
     )
 
 
+@functools.lru_cache(maxsize=1)
+def _encoding(tokens: tuple[tuple[bytes, int], ...]) -> tiktoken.Encoding:
+    """Kept between the tasks of a worker process."""
+    return tiktoken.Encoding("given", pat_str=bpe.SPLIT, mergeable_ranks=dict(tokens), special_tokens={})
+
+
+def count_tokens(docs: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
+    """(doc_id, n_tokens): tokens of every whole text; null counts as empty."""
+    shared = docs.sparkSession.sparkContext.broadcast(tuple(ranks.items()))  # one vocabulary file
+
+    def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        encode = _encoding(shared.value).encode_ordinary
+        for batch in parts(batches):
+            counts = [len(encode(text)) if text else 0 for text in batch.column(1).to_pylist()]
+            yield pa.record_batch([batch.column(0), pa.array(counts, pa.int64())], ["doc_id", "n_tokens"])
+
+    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(counted, "doc_id long, n_tokens long")
+
+
 def pack_tokens(docs: DataFrame, ranks: dict[bytes, int], token_budget: int = TOKEN_BUDGET) -> DataFrame:
     """As :func:`pack`, with lengths in tokens of the byte-level BPE vocabulary ``ranks``.
 
     The counts are stored in the shared folder, because packing reads them twice.
     """
     path = fresh_work_path(docs.sparkSession, "token-counts")
-    bpe.count_tokens(docs, ranks).write.parquet(path)
+    count_tokens(docs, ranks).write.parquet(path)
     return pack(docs.sparkSession.read.parquet(path), F.col("n_tokens"), token_budget=token_budget)
