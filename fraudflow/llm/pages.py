@@ -9,6 +9,7 @@ their element or class.
 
 from __future__ import annotations
 
+import hashlib
 import html
 import re
 from collections import defaultdict
@@ -24,6 +25,8 @@ from fraudflow.llm.urls import host_of
 # A slot is template if this share of the compared pages has the same text there.
 SAME_SHARE = 0.9
 LEAST_PAGES = 5
+# In lists of siblings, how far from its own place a block may find its partner.
+BAND = 10
 # Pages of one host that a task gets together, and how many hosts may be split for that.
 TOGETHER = 1_000
 MOST_SPLIT = 2_000
@@ -60,10 +63,12 @@ ASIDE_NAMES = re.compile(
 class Node:
     """A block element: its label, whether it is aside, and if only by name, its text blocks and its children."""
 
-    __slots__ = ("label", "aside", "by_name", "children", "text")
+    __slots__ = ("label", "path", "aside", "by_name", "children", "text")
 
-    def __init__(self, label: str, aside: bool, by_name: bool = False):
+    def __init__(self, label: str, aside: bool, by_name: bool = False, parent: str = ""):
         self.label, self.aside, self.by_name = label, aside or by_name, by_name and not aside
+        # A digest of all labels from the root on, which names the slot in every page of the host.
+        self.path = hashlib.blake2b(f"{parent}/{label}".encode(), digest_size=8).hexdigest()
         self.children, self.text = [], []
 
 
@@ -134,7 +139,7 @@ def parse(page: str) -> tuple[Node, list[tuple[tuple[Node, ...], str]]]:
         names = " ".join(name.strip("\"'") for name in NAMES.findall(found[4] or ""))
         central = any(n.label.partition(".")[0] in ("article", "main") for n in stack)
         node = Node(f"{tag}.{names}" if names else tag, tag in ASIDE and not (tag == "header" and central),
-                    named_aside(tag, names, central))
+                    named_aside(tag, names, central), stack[-1].path)
         if tag == "main" or tag == "h1" and central and not headline:
             keep([*stack, node])  # what is around the main text or its headline is not aside
         headline |= tag == "h1"
@@ -147,40 +152,102 @@ def parse(page: str) -> tuple[Node, list[tuple[tuple[Node, ...], str]]]:
     return root, blocks
 
 
-def folded(node: Node) -> tuple[str, str, list]:
-    """(label, text, children) without asides, and with neighbouring leaves of one label as a single node."""
-    children: list[list] = []
-    for child in node.children:
-        if child.aside:
-            continue
-        label, text, below = folded(child)
-        if children and not below and not children[-1][2] and children[-1][0] == label:
-            children[-1][1] += "\n" + text
-        else:
-            children.append([label, text, below])
-    return node.label, "\n".join(node.text), children
+class Slot:
+    """A node to align: without asides below it, and with neighbouring leaves of one label as a single one."""
+
+    __slots__ = ("label", "path", "text", "children", "size", "same")
+
+    def __init__(self, node: Node, children: list[Slot]):
+        self.label, self.path, self.text, self.children = node.label, node.path, "\n".join(node.text), []
+        for child in children:
+            last = self.children[-1] if self.children else None
+            if last and not child.children and not last.children and last.label == child.label:
+                last.text += "\n" + child.text
+                last.same = hash((last.label, last.text))
+            else:
+                self.children.append(child)
+        self.size = 1 + sum(child.size for child in self.children)
+        # Equal for subtrees with the same labels and texts.
+        self.same = hash((self.label, self.text, *(child.same for child in self.children)))
+
+
+def folded(root: Node) -> Slot:
+    """The tree of a page as slots, built from the leaves up, so that any depth of nesting works."""
+    order, built = [root], {}
+    for node in order:
+        order.extend(child for child in node.children if not child.aside)
+    for node in reversed(order):
+        built[id(node)] = Slot(node, [built.pop(id(child)) for child in node.children if not child.aside])
+    return built[id(root)]
 
 
-def match(one, other, path: str = "") -> tuple[int, list[tuple[str, str, str]]]:
+def _candidates(one: Slot, other: Slot) -> tuple[list[tuple[Slot, Slot]], list[list[tuple[int, Slot, Slot]]]]:
+    """Children of two slots that may pair up: equal ones at both ends, and by row those between them.
+
+    In long lists a child is compared with those about as far down the other list.
+    """
+    a, b, ends = one.children, other.children, []
+    start, last = 0, min(len(a), len(b))
+    while start < last and a[start].same == b[start].same:
+        ends.append((a[start], b[start]))
+        start += 1
+    end = 0
+    while end < last - start and a[-1 - end].same == b[-1 - end].same:
+        ends.append((a[-1 - end], b[-1 - end]))
+        end += 1
+    a, b = a[start : len(a) - end], b[start : len(b) - end]
+    rows = []
+    for i, x in enumerate(a):
+        near = i * len(b) // len(a)
+        band = range(max(near - BAND, 0), min(near + BAND + 1, len(b)))
+        rows.append([(j, x, b[j]) for j in band if x.label == b[j].label])
+    return ends, rows
+
+
+def match(one: Slot, other: Slot) -> Iterator[tuple[str, str, str]]:
     """Simple tree matching: the most nodes that pair up in order under equal parents.
 
-    Returns that number and (path, text, other text) of every pair.
+    Returns (path, text, other text) of every pair.  Equal subtrees pair up as
+    they are.  Pairs wait on a list until the pairs below them are scored.
     """
-    if one[0] != other[0]:
-        return 0, []
-    path = f"{path}/{one[0]}"
-    rows: list[list[tuple[int, list]]] = [[(0, [])] * (len(other[2]) + 1)]
-    for a in one[2]:
-        row = [(0, [])]
-        for j, b in enumerate(other[2]):
-            best = max(rows[-1][j + 1], row[j], key=lambda x: x[0])
-            if a[0] == b[0]:
-                score, pairs = match(a, b, path)
-                if rows[-1][j][0] + score > best[0]:
-                    best = rows[-1][j][0] + score, rows[-1][j][1] + pairs
-            row.append(best)
-        rows.append(row)
-    return rows[-1][-1][0] + 1, [(path, one[1], other[1]), *rows[-1][-1][1]]
+    scored: dict[tuple[int, int], tuple[int, list[tuple[Slot, Slot]]]] = {}
+    waiting = [(one, other, None)] if one.label == other.label else []
+    while waiting:
+        a, b, found = waiting.pop()
+        if (id(a), id(b)) in scored:
+            continue
+        if a.same == b.same:
+            scored[id(a), id(b)] = a.size, list(zip(a.children, b.children))
+            continue
+        if found is None:
+            found = _candidates(a, b)
+            waiting.append((a, b, found))
+            waiting.extend((x, y, None) for row in found[1] for _, x, y in row)
+            continue
+        ends, rows = found
+        # Best score with the other list up to each place, and the last pair of its chain.
+        width = 1 + max((j for row in rows for j, *_ in row), default=-1)
+        best: list[tuple[int, tuple | None]] = [(0, None)] * (width + 1)
+        for row in rows:
+            new = list(best)
+            for j, x, y in row:
+                score = best[j][0] + scored[id(x), id(y)][0]
+                if score > new[j + 1][0]:
+                    new[j + 1] = score, (x, y, best[j][1])
+            for j in range(width):
+                if new[j][0] > new[j + 1][0]:
+                    new[j + 1] = new[j]
+            best = new
+        score, chain = best[-1]
+        pairs = list(ends)
+        while chain:
+            x, y, chain = chain
+            pairs.append((x, y))
+        scored[id(a), id(b)] = 1 + score + sum(x.size for x, _ in ends), pairs
+    paired = [(one, other)] if one.label == other.label else []
+    for a, b in paired:
+        yield a.path, a.text, b.text
+        paired.extend(zip(a.children, b.children) if a.same == b.same else scored[id(a), id(b)][1])
 
 
 def _aligned(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -198,9 +265,9 @@ def _aligned(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             tree = folded(root)
             known = before if share_before == (host, share) else None
             before, share_before = tree, (host, share)
-            if known is None or known == tree:
+            if known is None or known.same == tree.same:
                 continue  # copies of one page do not tell template from content
-            for path, a, b in match(known, tree)[1]:
+            for path, a, b in match(known, tree):
                 if a or b:
                     counts[host, path][0] += 1
                     counts[host, path][1] += a == b
@@ -239,10 +306,12 @@ def main_text(page: str, template: frozenset[str] = frozenset()) -> str:
     for around, text in parse(page)[1]:
         if any(node.aside for node in around):
             continue
-        if template and "/" + "/".join(node.label for node in around) in template:
+        inside = any(node.label.partition(".")[0] in ("article", "main") for node in around)
+        # An article may repeat a headline of earlier ones; what it holds is not template.
+        if not inside and around[-1].path in template:
             continue
         kept.append(text)
-        central.append(any(node.label.partition(".")[0] in ("article", "main") for node in around))
+        central.append(inside)
     return "\n".join(text for text, inside in zip(kept, central) if inside or not any(central))
 
 

@@ -2,25 +2,26 @@
 
 Replies carry what they answer as lines marked with ``>``, nested a level
 deeper with every reply.  Each quoted passage is normalised, hashed and joined
-to the message that first said it.  That gives the reply tree, and the quotes
-can go.  Everything runs as DataFrame functions.
+to the latest message before it that says the same.  That gives the reply tree,
+and the quotes can go.  Everything runs as DataFrame functions.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fraudflow.session import ensure_checkpoint_dir
 
 
 def _lines(text: Column) -> Column:
-    """Each line's quote level (number of ``>`` in front) and what follows the marks."""
+    """Each line, its quote level (number of ``>`` in front) and what follows the marks."""
     return F.transform(
         F.split(F.coalesce(text, F.lit("")), "\n"),
         lambda line: F.struct(
             F.length(F.regexp_replace(F.regexp_extract(line, r"^\s*(?:>\s?)+", 0), "[^>]", "")).alias("level"),
             F.regexp_replace(line, r"^\s*(?:>\s?)+", "").alias("body"),
+            line.alias("whole"),
         ),
     )
 
@@ -30,7 +31,8 @@ def _passages() -> Column:
     return F.expr(
         """transform(begins, (at, i) -> named_struct(
              'level', lines[at].level,
-             'bodies', transform(slice(lines, at + 1, coalesce(get(begins, i + 1), size(lines)) - at), x -> x.body)))"""
+             'bodies', transform(slice(lines, at + 1, coalesce(get(begins, i + 1), size(lines)) - at), x -> x.body),
+             'whole', transform(slice(lines, at + 1, coalesce(get(begins, i + 1), size(lines)) - at), x -> x.whole)))"""
     )
 
 
@@ -55,42 +57,49 @@ def parse_quotes(messages: DataFrame) -> DataFrame:
     )
 
 
-def quotation_links(parsed: DataFrame) -> DataFrame:
-    """(thread_id, position, replies_to): the message each one answers.
+def find_quotations(parsed: DataFrame) -> DataFrame:
+    """(thread_id, position, at, level, by_line, original): each quoted passage that an earlier message said.
 
-    A passage belongs to the earliest message of the thread that has it as its
-    own words: all of them, a run between quotes, or one line.  A passage
-    found nowhere is looked up by its first line.  Of several quoted messages
-    the least nested one counts, and then the latest.
+    A message says all of its own words, each run of them between quotes, and
+    each line.  Of several that say the same, the latest before the reply
+    counts.  A passage found nowhere is looked up by its first line.
     """
     own = F.expr("transform(filter(passages, p -> p.level = 0), p -> array_join(p.bodies, ' '))")
     own_lines = F.expr("flatten(transform(filter(passages, p -> p.level = 0), p -> p.bodies))")
-    said = (
-        parsed.select(
-            "thread_id", "position", F.explode(F.concat(F.array("own_text"), own, own_lines)).alias("passage")
-        )
-        .withColumn("passage", normalised(F.col("passage")))
-        .where("passage <> ''")
-        .groupBy("thread_id", F.xxhash64("passage").alias("hash"))
-        .agg(F.min("position").alias("original"))
-    )
+    said = parsed.select(
+        "thread_id", "position", F.explode(F.concat(F.array("own_text"), own, own_lines)).alias("passage"),
+        F.col("position").alias("said"),
+    )
     quoted = (
-        parsed.select("thread_id", "position", F.explode(F.expr("filter(passages, p -> p.level > 0)")).alias("p"))
+        parsed.select("thread_id", "position", F.posexplode("passages").alias("at", "p"))
+        .where("p.level > 0")
         .select(
-            "thread_id", "position", F.col("p.level").alias("level"),
+            "thread_id", "position", "at", F.col("p.level").alias("level"),
             F.posexplode(F.array(
-                normalised(F.array_join("p.bodies", " ")),
+                F.array_join("p.bodies", " "),
                 F.coalesce(F.expr("get(filter(p.bodies, b -> trim(b) <> ''), 0)"), F.lit("")),
             )).alias("by_line", "passage"),
         )
-        .withColumn("passage", normalised(F.col("passage")))
-        .where("passage <> ''")
-        .withColumn("hash", F.xxhash64("passage"))
     )
+    before = Window.partitionBy("thread_id", "hash").orderBy("position").rangeBetween(Window.unboundedPreceding, -1)
+    return (
+        quoted.unionByName(said, allowMissingColumns=True)
+        .withColumn("passage", normalised(F.col("passage")))
+        .where("passage <> '' and thread_id is not null and position is not null")
+        .select("thread_id", "position", "at", "level", "by_line", "said", F.xxhash64("passage").alias("hash"))
+        .withColumn("original", F.max("said").over(before))
+        .where("at is not null and original is not null")
+        .select("thread_id", "position", "at", "level", "by_line", "original")
+    )
+
+
+def quotation_links(found: DataFrame) -> DataFrame:
+    """(thread_id, position, replies_to): the message each one answers.
+
+    Of several quoted messages the least nested one counts, and then the latest.
+    """
     return (
-        quoted.join(said, ["thread_id", "hash"])
-        .where("original < position")
-        .groupBy("thread_id", "position")
+        found.groupBy("thread_id", "position")
         .agg(F.min(F.struct("level", "by_line", -F.col("original"))).alias("best"))
         .select("thread_id", "position", (-F.col("best.col3")).alias("replies_to"))
     )
@@ -129,11 +138,18 @@ def build_conversations(messages: DataFrame) -> DataFrame:
     replies_to, depth, role and text.  In the order of the first three columns
     every reply follows what it answers.  A message that quotes nothing known
     begins a conversation; a null text is an empty message, and one without
-    thread or position is never linked.
+    thread or position is never linked.  Only quotes of known messages are
+    taken out, so other lines that begin with ``>`` stay.
     """
+    ensure_checkpoint_dir(messages.sparkSession)
     parsed = parse_quotes(messages.select("thread_id", F.col("position").cast("long"), "role", "text"))
-    trees = reply_trees(quotation_links(parsed))
-    return parsed.join(trees, ["thread_id", "position"], "left").select(
+    found = find_quotations(parsed).checkpoint()
+    quotes = found.groupBy("thread_id", "position").agg(F.collect_set("at").alias("quotes"))
+    trees = reply_trees(quotation_links(found)).join(quotes, ["thread_id", "position"])
+    left = F.expr("filter(passages, (p, i) -> p.level = 0 or quotes is null or not array_contains(quotes, i))")
+    linked = parsed.join(trees, ["thread_id", "position"], "left").withColumn("left", left)
+    own_text = F.trim(F.array_join(F.expr("flatten(transform(left, p -> p.whole))"), "\n"))
+    return linked.select(
         "thread_id", F.coalesce("root", "position").alias("conversation"), "position", "replies_to",
-        F.coalesce("depth", F.lit(0)).alias("depth"), "role", F.col("own_text").alias("text"),
+        F.coalesce("depth", F.lit(0)).alias("depth"), "role", own_text.alias("text"),
     )

@@ -171,6 +171,27 @@ def test_batches_fit_a_budget_of_tokens(spark, scratch):
             assert len(held) == 1 or sum(held) <= packing.TOKEN_BUDGET
 
 
+# Web pages
+
+
+def test_articles_keep_a_headline_that_a_host_repeats(spark):
+    """Made-up pages of one host with a menu, a repeated headline and own text."""
+    page = "<body><div class='top'>Welcome to us</div><article><h1>Weekly report</h1><p>{}</p></article></body>"
+    plain = "<body><div class='top'>Welcome to us</div><p>{}</p></body>"
+    for form, head in ((page, "Weekly report\n"), (plain, "")):
+        rows = [(i, f"http://a.example/{i}", form.format(f"number {i} of them")) for i in range(12)]
+        found = pages.extract_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()
+        assert {r.page_id: r.text for r in found} == {i: f"{head}number {i} of them" for i in range(12)}
+
+
+def test_deep_and_long_pages_are_aligned():
+    deep = ["<div>" * 5000 + word for word in ("one", "two")]
+    assert [("one", "two")] == [p[1:] for p in pages.match(*(pages.folded(pages.parse(d)[0]) for d in deep)) if p[1]]
+    rows = [[f"<div class='{'abc'[i * k % 3]}'><p>{i * k}</p><ul><li>{i}</ul></div>" for i in range(3000)] for k in (1, 2)]
+    one, other = (pages.folded(pages.parse("".join(r))[0]) for r in rows)
+    assert len(list(pages.match(one, other))) > 6000
+
+
 # Toxicity
 
 
@@ -352,14 +373,37 @@ def test_conversations_from_quotes(spark):
         (1, 1): (0, 0, 1, "Yes."),
         (1, 2): (0, 1, 2, "Me too."),
         (1, 3): (3, None, 0, "Something else"),
-        (1, 4): (0, 0, 1, "Not for me."),
+        (1, 4): (0, 0, 1, "Not for me.\n> unknown words"),
         (1, 5): (3, 3, 1, "What?"),
         (2, 0): (0, None, 0, ""),
-        (2, 1): (1, None, 0, "Other thread"),
-        (None, None): (None, None, 0, ""),
+        (2, 1): (1, None, 0, "> Shall we meet?\nOther thread"),
+        (None, None): (None, None, 0, "> x"),
     }
 
 
+def test_short_replies_link_to_the_latest_that_says_the_same(spark):
+    """Made-up threads in which few different words are said again and again."""
+    rnd, said, want = random.Random(9), [], {}
+    for thread in range(20):
+        own = []
+        for position in range(15):
+            words = rnd.choice(["Yes.", "No.", "Why?", ">>> print(1)"])
+            quoted = rnd.choice(["yes.", "No.", "why?", None])
+            said.append((thread, position, "x", f"> {quoted}\n{words}" if quoted else words))
+            earlier = [i for i, text in enumerate(own) if quoted and text.lower() == quoted.lower()]
+            unknown = f"> {quoted}\n" if quoted and not earlier else ""
+            want[thread, position] = (earlier[-1] if earlier else None, unknown + words)
+            own.append(words)
+    rows = quotes.build_conversations(spark.createDataFrame(said, "thread_id long, position long, role string, text string"))
+    # A quote right before a line with marks of another depth is still a passage of its own.
+    assert {(r.thread_id, r.position): (r.replies_to, r.text) for r in rows.collect()} == want
+
+
+def test_conversations_of_an_empty_table(spark):
+    empty = spark.createDataFrame([], "thread_id long, position long, role string, text string")
+    assert quotes.build_conversations(empty).count() == 0
+
+
 def test_long_and_branching_reply_chains(spark):
     rnd = random.Random(8)
     answers = {(t, i): i - 1 if t == 1 else rnd.randrange(i) for t in (1, 2) for i in range(1, 70)}
