@@ -28,8 +28,10 @@ from fraudflow.operators import (
     history,
     models,
     money_trail,
+    outliers,
     quality,
     rules as R,
+    sketches,
     summaries as S,
 )
 from fraudflow.plans import layers, published
@@ -343,6 +345,20 @@ def approx_top_receivers(spark: SparkSession, folder: str) -> DataFrame:
     return D.top_receivers(silver(spark, folder))
 
 
+def returning_senders(spark: SparkSession, folder: str) -> DataFrame:
+    """Stores each day's sketch of senders and compares months by them."""
+    path = _scratch(spark, folder, "sketches", "daily_senders")
+    sketches.daily_sender_sketches(silver(spark, folder)).write.mode("overwrite").parquet(path)
+    return sketches.returning_senders(spark.read.parquet(path))
+
+
+def score_drift(spark: SparkSession, folder: str) -> DataFrame:
+    """Stores each month's sketches of the risk scores and compares months by them."""
+    path = _scratch(spark, folder, "sketches", "monthly_scores")
+    sketches.monthly_score_sketches(silver(spark, folder)).write.mode("overwrite").parquet(path)
+    return sketches.score_drift(spark.read.parquet(path))
+
+
 # Graphs.
 
 def account_components(spark: SparkSession, folder: str) -> DataFrame:
@@ -357,6 +373,10 @@ def account_rank(spark: SparkSession, folder: str) -> DataFrame:
     return graph.account_rank(silver(spark, folder))
 
 
+def dense_account_groups(spark: SparkSession, folder: str) -> DataFrame:
+    return graph.dense_account_groups(silver(spark, folder))
+
+
 def device_account_graph(spark: SparkSession, folder: str) -> DataFrame:
     return graph.device_account_graph(silver(spark, folder))
 
@@ -391,6 +411,13 @@ def fraud_scoring(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.parquet(scores_path)
 
 
+def unusual_payments(spark: SparkSession, folder: str) -> DataFrame:
+    """Writes a score for every payment, replacing earlier ones."""
+    path = _scratch(spark, folder, "unusual_payments")
+    outliers.unusual_payments(silver(spark, folder)).write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
+
+
 def score_segments(spark: SparkSession, folder: str) -> DataFrame:
     return models.score_segments(silver(spark, folder))
 
