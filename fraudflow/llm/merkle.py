@@ -48,22 +48,51 @@ def fingerprint(text: str) -> str:
     return "/".join([digest("".join(sections)), *tree])
 
 
-def _weights(tree: str) -> Counter:
-    """Words under each different phrase digest of a fingerprint."""
+def _phrase_words(paragraph: str) -> Counter:
+    """Words under each different phrase digest of a paragraph; a last, shorter phrase counts as a whole one."""
     found: Counter = Counter()
-    for paragraph in tree[17:].replace("/", ".").split("."):
-        for i, at in enumerate(range(0, len(paragraph), DIGITS)):
-            found[paragraph[at : at + DIGITS]] += (1, 1, 2)[i] if i < 3 else PHRASE
+    for i, at in enumerate(range(0, len(paragraph), DIGITS)):
+        found[paragraph[at : at + DIGITS]] += (1, 1, 2)[i] if i < 3 else PHRASE
     return found
 
 
+def _words(branch: str) -> int:
+    """Words below a branch, from its number of phrases."""
+    sizes = [len(own) // DIGITS for own in branch.replace("/", ".").split(".")]
+    return sum(PHRASE * (n - 2) if n > 2 else n for n in sizes)
+
+
+def _agreeing(one: str, other: str, marks: str = "/.") -> int:
+    """Words in the branches that two subtrees share.
+
+    Branches with equal digests agree as a whole.  The others are paired in
+    order and compared one level further down, until only phrases are left.
+    """
+    if one == other:
+        return _words(one)
+    if not marks:
+        return (_phrase_words(one) & _phrase_words(other)).total()
+    branches = [tree.split(marks[0]) for tree in (one, other)]
+    shared = Counter(branches[0]) & Counter(branches[1])
+    words = sum(_words(branch) * n for branch, n in shared.items())
+    rest = []
+    for own in branches:
+        taken = shared.copy()
+        rest.append([])
+        for branch in own:
+            if taken[branch]:
+                taken[branch] -= 1
+            else:
+                rest[-1].append(branch)
+    return words + sum(_agreeing(a, b, marks[1:]) for a, b in zip(*rest))
+
+
 def likeness(one: str, other: str) -> float:
-    """Share of two fingerprints' words that stand in phrases both have; 1 for equal texts."""
+    """Share of two texts' words that lie in agreeing branches of their trees; 1 for equal texts."""
     if one[:16] == other[:16]:
         return 1.0
-    first, second = _weights(one), _weights(other)
-    shared = sum((first & second).values())
-    return min(2 * shared / (first.total() + second.total()), 1.0)
+    trees = one[17:], other[17:]
+    return min(2 * _agreeing(*trees) / max(sum(map(_words, trees)), 1), 1.0)
 
 
 def differing_paragraphs(one: str, other: str) -> list[tuple[int, int]]:

@@ -354,7 +354,7 @@ def repeated_spans(
     ``length`` bytes that also starts at another place of the corpus.
     """
     ensure_checkpoint_dir(docs.sparkSession)
-    source = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("binary").alias("text"))
+    source = docs.where("doc_id is not null").select(F.col("doc_id").cast("long"), F.col("text").cast("binary").alias("text"))
     settled = (
         source.mapInArrow(lambda batches: _anchored(batches, length, anchor), ROWS)
         .repartition("anchor")
@@ -417,8 +417,9 @@ def remove_repeats(
 ) -> DataFrame:
     """(doc_id, kept, n_bytes, n_removed, n_spans) for every document, and the columns in ``carry``.
 
-    ``docs`` needs a unique, non-null ``doc_id`` and ``text``; columns not in
-    ``carry`` are ignored and a null text counts as empty.  ``kept`` is what is
+    ``docs`` needs a unique ``doc_id`` and ``text``; columns not in ``carry``
+    are ignored and a null text counts as empty.  A row without a doc_id is not
+    compared and stays whole.  ``kept`` is what is
     left of the UTF-8 bytes once every byte covered by a repeated
     ``length``-byte string is gone, all occurrences included.  Matches never
     cross documents.  ``n_spans`` counts the maximal removed runs.  With

@@ -264,6 +264,10 @@ def test_repeated_id_that_begins_a_group(spark, monkeypatch):
 
 def test_differing_branches_locate_edits():
     one = merkle.fingerprint("a b c\nd e f\n\ng h\ni j")
+    # Sections swapped as wholes agree; of the changed paragraph only the first phrase does.
+    assert merkle.likeness(one, merkle.fingerprint("g h\ni j\n\na b c\nd e f")) == 1.0
+    assert merkle.likeness(one, merkle.fingerprint("a b c\nd e f\n\ng h\ni k")) == 11 / 12
+    assert merkle.likeness(one, merkle.fingerprint("x y z")) == 0.0
     assert merkle.differing_paragraphs(one, merkle.fingerprint("a b c\nd e f\n\ng h\ni k")) == [(1, 1)]
     assert merkle.differing_paragraphs(one, one) == []
 
