@@ -3,8 +3,8 @@
 ``STAGES`` names the steps in order.  Each takes (spark, docs, folder), where
 ``docs`` has the columns of the ``documents`` table, and returns what is left
 of them; the last returns the batches.  :func:`run` applies them all and keeps
-each step's result as a table in the shared folder, so a lost executor costs
-only work on the current step.
+each step's result as a table in the shared folder until the next is written,
+so a lost executor costs only work on the current step.
 
 ``doc_id`` should never be null: batches name their documents by it, and the
 first step leaves out documents without one.
@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fraudflow.llm import jobs, packing, quality, repeats, simhash, toxicity
-from fraudflow.session import fresh_work_path
+from fraudflow.session import discard, fresh_work_path
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -46,9 +46,12 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, folder: str) ->
 
     A character of which only some bytes were removed goes as a whole.
     """
-    others = tuple(name for name in docs.columns if name not in ("doc_id", "text", "n_chars"))
-    cut = repeats.remove_repeats(docs, carry=others, as_text=True).withColumnRenamed("kept", "text")
-    return cut.withColumn("n_chars", F.length("text").cast("long")).select(*docs.columns)
+    others = {name: f"other_{i}" for i, name in enumerate(docs.columns) if name not in ("doc_id", "text", "n_chars")}
+    renamed = docs.select("doc_id", "text", *[docs[name].alias(other) for name, other in others.items()])
+    cut = repeats.remove_repeats(renamed, carry=tuple(others.values()), as_text=True)
+    results = {"doc_id": F.col("doc_id"), "text": F.col("kept"), "n_chars": F.length("kept").cast("long")}
+    results |= {name: F.col(other) for name, other in others.items()}
+    return cut.select(*[results[name].alias(name) for name in docs.columns])
 
 
 def pack_batches(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -67,9 +70,12 @@ STAGES = [
 
 def run(spark: SparkSession, folder: str) -> DataFrame:
     """Applies every stage to the folder's ``documents`` and returns the batches."""
-    docs = spark.read.parquet(f"{folder}/documents.parquet")
+    docs, before = spark.read.parquet(f"{folder}/documents.parquet"), None
     for name, stage in STAGES:
         path = fresh_work_path(spark, f"corpus-{name}")
         stage(spark, docs, folder).write.parquet(path)
         docs = spark.read.parquet(path)
+        if before is not None:
+            discard(spark, before)
+        before = path
     return docs

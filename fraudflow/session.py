@@ -85,3 +85,9 @@ def work_path(spark: SparkSession, *parts: str) -> str:
 def fresh_work_path(spark: SparkSession, name: str) -> str:
     """A new, unused path under the shared folder, for one run's outputs."""
     return work_path(spark, f"{name}-{uuid.uuid4().hex[:12]}")
+
+
+def discard(spark: SparkSession, path: str) -> None:
+    """Removes a table that the same run wrote to a :func:`fresh_work_path` and no longer needs."""
+    place = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    place.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(place, True)
