@@ -30,7 +30,7 @@ def _passages() -> Column:
     """Runs of neighbouring lines with one quote level, from columns ``lines`` and ``begins``."""
     return F.expr(
         """transform(begins, (at, i) -> named_struct(
-             'level', lines[at].level,
+             'number', i, 'level', lines[at].level,
              'bodies', transform(slice(lines, at + 1, coalesce(get(begins, i + 1), size(lines)) - at), x -> x.body),
              'whole', transform(slice(lines, at + 1, coalesce(get(begins, i + 1), size(lines)) - at), x -> x.whole)))"""
     )
@@ -71,10 +71,9 @@ def find_quotations(parsed: DataFrame) -> DataFrame:
         F.col("position").alias("said"),
     )
     quoted = (
-        parsed.select("thread_id", "position", F.posexplode("passages").alias("at", "p"))
-        .where("p.level > 0")
+        parsed.select("thread_id", "position", F.explode(F.expr("filter(passages, p -> p.level > 0)")).alias("p"))
         .select(
-            "thread_id", "position", "at", F.col("p.level").alias("level"),
+            "thread_id", "position", F.col("p.number").alias("at"), F.col("p.level").alias("level"),
             F.posexplode(F.array(
                 F.array_join("p.bodies", " "),
                 F.coalesce(F.expr("get(filter(p.bodies, b -> trim(b) <> ''), 0)"), F.lit("")),
@@ -146,7 +145,7 @@ def build_conversations(messages: DataFrame) -> DataFrame:
     found = find_quotations(parsed).checkpoint()
     quotes = found.groupBy("thread_id", "position").agg(F.collect_set("at").alias("quotes"))
     trees = reply_trees(quotation_links(found)).join(quotes, ["thread_id", "position"])
-    left = F.expr("filter(passages, (p, i) -> p.level = 0 or quotes is null or not array_contains(quotes, i))")
+    left = F.expr("filter(passages, p -> p.level = 0 or quotes is null or not array_contains(quotes, p.number))")
     linked = parsed.join(trees, ["thread_id", "position"], "left").withColumn("left", left)
     own_text = F.trim(F.array_join(F.expr("flatten(transform(left, p -> p.whole))"), "\n"))
     return linked.select(
