@@ -20,6 +20,7 @@ from fraudflow.functions import parsing
 from fraudflow.operators import (
     accounts as A,
     audit,
+    backtest,
     behaviour,
     cleaning,
     distribution as D,
@@ -32,9 +33,10 @@ from fraudflow.operators import (
     quality,
     rules as R,
     sketches,
+    suggestions,
     summaries as S,
 )
-from fraudflow.plans import layers, published
+from fraudflow.plans import layers, published, star
 from fraudflow.session import work_path
 from fraudflow.sources import feed
 
@@ -546,3 +548,17 @@ def layer_validation(spark: SparkSession, folder: str, root: str | None = None)
     if not layers.exists(spark, root):
         published_layers(spark, folder, root)
     return published.validate_layers(spark, delivered_lines(spark, folder), rules(spark, folder), root)
+
+
+def reporting_star_schema(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
+    """Publishes silver as facts and dimensions under ``root``, by default a fixed place in the shared folder."""
+    root = root or _scratch(spark, folder, "star")
+    return star.publish_star(spark, silver(spark, folder), rules(spark, folder), root)
+
+
+def rule_suggestions(spark: SparkSession, folder: str) -> DataFrame:
+    return suggestions.rule_suggestions(silver(spark, folder), rules(spark, folder))
+
+
+def fraud_model_backtest(spark: SparkSession, folder: str) -> DataFrame:
+    return backtest.fraud_model_backtest(silver(spark, folder))
