@@ -23,6 +23,7 @@ from fraudflow.operators import (
     backtest,
     behaviour,
     cleaning,
+    communities,
     distribution as D,
     feeds,
     graph,
@@ -562,3 +563,7 @@ def rule_suggestions(spark: SparkSession, folder: str) -> DataFrame:
 
 def fraud_model_backtest(spark: SparkSession, folder: str) -> DataFrame:
     return backtest.fraud_model_backtest(silver(spark, folder))
+
+
+def account_communities(spark: SparkSession, folder: str) -> DataFrame:
+    return communities.account_communities(silver(spark, folder))

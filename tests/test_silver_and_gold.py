@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 
 from fraudflow import schema
 from fraudflow.operators import cleaning, rules as R, summaries as S
+from fraudflow.plans import reports
 from rows import EDGE, bronze_rows, edge_bronze
 
 
@@ -172,3 +173,12 @@ def test_rejects_with_a_hot_id_match_brute_force(spark):
     assert sum(1 for r in got if r[0] == "HOT") == 299
     assert sum(1 for r in got if r[0] == "C1") == 2
     assert {r[4] for r in got} == {"duplicate"}
+
+
+def test_preview_shows_different_rows_of_silver(spark, small):
+    silver = reports.silver(spark, small)
+    shown = reports.table_preview(spark, small, 7)
+    assert shown.columns == silver.columns
+    assert shown.count() == 7 and len({r.transaction_id for r in shown.collect()}) == 7
+    assert shown.exceptAll(silver).isEmpty()
+    assert reports.table_preview(spark, small, 10**6).count() == silver.count()
