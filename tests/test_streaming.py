@@ -103,3 +103,31 @@ def test_streams_survive_a_restart_and_relanding(spark, lake):
     _run(outputs.start_channel_rate_stream(spark, lake["silver"], lake["channel"], f"{ck}/channel"))
     rates = {r.payment_channel: (r.transactions_count, r.fraud_count, r.total_amount) for r in spark.read.parquet(lake["channel"]).collect()}
     assert rates == {"card": (1, 0, 10.0), "ACH": (1, 1, 5.0), "UPI": (2, 0, 10.0)}
+
+
+def test_files_that_wait_together_share_a_batch_and_keep_their_order(spark, lake):
+    _land(lake["landing"], 0)
+    _land(lake["landing"], 1)
+    _land(lake["landing"], 2)
+    _chain(spark, lake)
+    assert [f for f in os.listdir(lake["bronze"]) if f.startswith("batch_id=")] == ["batch_id=0"]
+    first = {r.transaction_id: (r.amount, os.path.basename(r.source_file)) for r in silver.read_silver(spark, lake["silver"]).collect()}
+    assert first == {"T1": (10.0, "f1.csv"), "T2": (7.0, "f2.csv"), "T3": (5.0, "f1.csv"), "T4": (3.0, "f2.csv")}
+    merged = {r.transaction_id: r.amount for r in merge.read_merged_silver(spark, lake["merge"]).collect()}
+    assert merged == {"T1": 20.0, "T2": 7.0, "T3": 5.0, "T4": 3.0}
+    assert merge.read_manifest(spark, lake["merge"])["version"] == 1
+    # The second file meets the watermark that the first one left, though both came in one batch.
+    _run(outputs.start_hourly_window_stream(spark, lake["silver"], lake["windows"], f"{lake['ck']}/windows"))
+    windows = {r.window_start.isoformat(): r.transactions_count for r in outputs.read_hourly_windows(spark, lake["windows"]).collect()}
+    assert windows == {"2023-01-10T12:00:00": 1, "2023-01-09T09:00:00": 1, "2023-01-08T12:00:00": 1}
+
+
+def test_ids_are_emitted_from_their_first_batch_when_several_wait(spark, lake):
+    ck = lake["ck"]
+    for index in range(2):  # two bronze and candidate batches before silver runs
+        _land(lake["landing"], index)
+        _run(landing.start_bronze_stream(spark, lake["landing"], lake["bronze"], f"{ck}/bronze"))
+        _run(silver.start_candidate_stream(spark, lake["bronze"], lake["cand"], f"{ck}/cand"))
+    _run(silver.start_silver_stream(spark, lake["cand"], lake["silver"], f"{ck}/silver"))
+    found = {r.transaction_id: r.amount for r in silver.read_silver(spark, lake["silver"]).collect()}
+    assert found == {"T1": 10.0, "T2": 7.0, "T3": 5.0, "T4": 3.0}
