@@ -7,6 +7,8 @@ import datetime as dt
 import glob
 import os
 
+from pyspark.sql import functions as F
+
 from fraudflow.operators import cleaning, rules as R
 from fraudflow.plans import layers
 from rows import edge_bronze
@@ -57,3 +59,11 @@ def test_partitioned_silver_reads_back_whole(spark, scratch):
     assert sorted(map(tuple, back.collect())) == sorted(map(tuple, silver.collect()))
     layers.write_partitioned_silver(silver.where("transaction_month = 1"), path)
     assert {r.transaction_month for r in spark.read.parquet(path).collect()} == {1}
+
+
+def test_numbers_become_text_before_the_rows_meet_in_one_task(spark):
+    df = spark.createDataFrame([("a", 9.0), ("b", 10.5)], "transaction_id string, amount double")
+    ordered = layers.plain_decimals(df, [F.col("amount").desc()])
+    assert [tuple(r) for r in ordered.collect()] == [("b", "10.5"), ("a", "9")]
+    plan = ordered._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.index("Sort") < plan.index("regexp_replace")
