@@ -9,6 +9,7 @@ import pytest
 
 from fraudflow import schema
 from fraudflow.operators import rules as R
+from fraudflow.session import settings
 from fraudflow.streaming import landing, merge, outputs, silver
 
 # Made-up feed lines; omitted fields stay empty.
@@ -131,3 +132,11 @@ def test_ids_are_emitted_from_their_first_batch_when_several_wait(spark, lake):
     _run(silver.start_silver_stream(spark, lake["cand"], lake["silver"], f"{ck}/silver"))
     found = {r.transaction_id: r.amount for r in silver.read_silver(spark, lake["silver"]).collect()}
     assert found == {"T1": 10.0, "T2": 7.0, "T3": 5.0, "T4": 3.0}
+
+
+def test_state_has_only_parts_enough_to_keep_all_cores_busy(spark):
+    with settings(spark, {landing.SHUFFLE_PARTITIONS: "1000"}):
+        with landing.state_on_disk(spark):
+            parts = int(spark.conf.get(landing.SHUFFLE_PARTITIONS))
+        assert spark.sparkContext.defaultParallelism <= parts < 1000
+        assert spark.conf.get(landing.SHUFFLE_PARTITIONS) == "1000"
