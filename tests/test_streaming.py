@@ -6,6 +6,8 @@ import csv
 import os
 
 import pytest
+from pyspark.sql import functions as F
+from rows import edge_bronze
 
 from fraudflow import schema
 from fraudflow.operators import rules as R
@@ -140,3 +142,17 @@ def test_state_has_only_parts_enough_to_keep_all_cores_busy(spark):
             parts = int(spark.conf.get(landing.SHUFFLE_PARTITIONS))
         assert spark.sparkContext.defaultParallelism <= parts < 1000
         assert spark.conf.get(landing.SHUFFLE_PARTITIONS) == "1000"
+
+
+def test_publishing_the_channel_summary_reads_the_running_sums_once(spark, tmp_path):
+    read = spark.sparkContext.accumulator(0)
+
+    @F.udf("bigint")
+    def counted(n):
+        read.add(1)
+        return n
+
+    partials = outputs.channel_partials(edge_bronze(spark)).localCheckpoint().repartition(3)
+    channels = partials.count()
+    outputs.publish_channel_summary(partials.withColumn("n", counted.asNondeterministic()("n")), f"{tmp_path}/summary")
+    assert read.value == channels == spark.read.parquet(f"{tmp_path}/summary").count()
